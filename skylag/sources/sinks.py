@@ -39,9 +39,18 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     )
 
 
+# The CSV parser returns its null marker for an unquoted empty field and
+# empty text for a quoted one ("").  Reading with a marker no real field can
+# equal, and then treating that marker as NULL, keeps the two apart.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV; with no schema the types are inferred."""
-    reader = spark.read.option("header", True).option("nullValue", "")
+    """Read headed CSV written by :func:`write_csv`; with no schema the types are inferred.
+
+    An unquoted empty field reads as NULL and a quoted empty field as empty text.
+    """
+    reader = spark.read.option("header", True).option("nullValue", _UNQUOTED_EMPTY)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
