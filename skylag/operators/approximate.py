@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from skylag.config import ARR_LABEL, CARRIER
 from skylag.functions.columns import trimmed_carrier
 
-# Relative standard deviation of the distinct-count sketches.  At 0.5% a 3%
-# error is six standard deviations, so it holds for every group of a report.
-DISTINCT_RSD = 0.005
+# Relative standard deviations of the distinct-count sketches.  A sketch's
+# size grows as 1 / rsd², and every map task ships one sketch per group, so
+# each report uses the coarsest sketch that keeps its error bound beyond five
+# standard deviations: 3% per flight date (2^15 registers, 0.57%), 5% per
+# carrier (2^14 registers, 0.81%).
+DAILY_RSD = 0.0075
+CARRIER_RSD = 0.01
 
 # Below this estimate a distinct count is recounted exactly: small counts are
 # where a sketch's rounding shows most.
@@ -32,7 +36,7 @@ def approx_distinct_routes_by_carrier(flights: DataFrame) -> DataFrame:
     only, so those counts carry no error at all.
     """
     route = F.struct("OriginAirportID", "DestAirportID")
-    est = flights.groupBy(CARRIER).agg(F.approx_count_distinct(route, DISTINCT_RSD).alias("est"))
+    est = flights.groupBy(CARRIER).agg(F.approx_count_distinct(route, CARRIER_RSD).alias("est"))
     small = est.where(F.col("est") < EXACT_BELOW).select(CARRIER)
     exact = (
         flights.join(F.broadcast(small), CARRIER, "left_semi")
@@ -148,7 +152,7 @@ def approx_flights_per_day(raw: DataFrame) -> DataFrame:
     key = F.struct(trimmed_carrier("Carrier"), F.col("FlightNum"), F.col("OriginAirportID"))
     return raw.groupBy("FlightDate").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.when(has_key, key), DISTINCT_RSD).cast("bigint").alias("est_flights"),
+        F.approx_count_distinct(F.when(has_key, key), DAILY_RSD).cast("bigint").alias("est_flights"),
     )
 
 
