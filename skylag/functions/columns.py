@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from skylag.config import SPLIT_SEED
 
-# Delay text that reads as a whole number: optional white space, an optional
-# sign, ASCII digits, optional white space.
-_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+# White space trimmed from delay text before it is read as a number.
+_WHITE_SPACE = " \t\n\u000b\f\r"
 
 # Delay text that stands for "no value" once trimmed, compared without case.
 MISSING_DELAY_WORDS = ("", "na", "n/a", "null")
@@ -32,8 +31,13 @@ def delay_minutes(text: str | Column) -> Column:
     ``' 15'``, ``'+7'`` and ``'0042'`` give 15, 7 and 42; ``'12.5'``, ``'1e2'``,
     ``'NA'``, empty text and ``'3000000000'`` give NULL.
     """
-    digits = F.regexp_extract(_col(text), _INTEGER_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    # Spark's text-to-int cast accepts exactly an optional sign and ASCII digits
+    # within 32 bits, but also drops any control character at either end;
+    # trimming white space ourselves and refusing other control characters at
+    # the ends keeps the rule exact without a regular expression.
+    t = F.btrim(_col(text), F.lit(_WHITE_SPACE))
+    clean_ends = (F.substring(t, 1, 1) > F.lit(" ")) & (F.substring(t, -1, 1) > F.lit(" "))
+    return F.when(clean_ends, t.try_cast("int"))
 
 
 def delay_is_missing(text: str | Column) -> Column:

@@ -14,9 +14,11 @@ intersection does.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skylag.config import ARR_LABEL, DEP_LABEL, FLIGHT_COLUMNS
 from skylag.functions.columns import delay_minutes
@@ -26,8 +28,21 @@ _IN_CURATED = "_in_curated"
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Rows with no NULL (or NaN) in any column; empty text and infinities stay."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
+    """Rows with no NULL (or NaN) in any column; empty text and infinities stay.
+
+    Written as one ``IS NOT NULL`` test per column so the tests reach the
+    Parquet scan as pushed filters.
+    """
+    wanted = set(subset) if subset else set(df.columns)
+    tests = []
+    for field in df.schema.fields:
+        if field.name not in wanted:
+            continue
+        test = F.col(field.name).isNotNull()
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            test = test & ~F.isnan(F.col(field.name))
+        tests.append(test)
+    return df.where(reduce(lambda a, b: a & b, tests)) if tests else df
 
 
 def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

@@ -18,11 +18,13 @@ from skylag.sources.sinks import data_files, read_csv, write_csv
 
 def test_delay_text_reads_only_32_bit_integers(spark):
     texts = ["12", " 7 ", "+7", "-0", "0042", "12.5", "1e2", "abc", "", "NA", "3000000000",
-             "2147483647", "-2147483648", "2147483648", None, "--"]
+             "2147483647", "-2147483648", "2147483648", None, "--",
+             "\t15\n", "\x0b7", "\x0115", "15\x01", "1 5", "+ 5", "\u00a015", "12.0"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.m for r in df.select(delay_minutes("t").alias("m")).collect()]
     assert got == [12, 7, 7, 0, 42, None, None, None, None, None, None,
-                   2147483647, -2147483648, None, None, None]
+                   2147483647, -2147483648, None, None, None,
+                   15, 7, None, None, None, None, None, None]
 
 
 def test_strict_and_loose_validity(spark):
