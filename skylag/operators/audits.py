@@ -76,36 +76,46 @@ def delay_corrections_audit(raw: DataFrame) -> DataFrame:
 
     The rows at the earliest and at the latest load time of a flight must agree
     among themselves; flights where they do not are left out as ambiguous.
+
+    Both steps are hash aggregations over fixed-width values: per flight and
+    load time, counts and extremes of each delay tell whether the rows agree
+    (and give the common value); per flight, ``min_by`` and ``max_by`` on the
+    load time pick the first and the last load.
     """
     keyed = keyed_raw(raw).select(
         *_key_columns(),
         "LoadedAt",
-        F.struct(delay_minutes(DEP_LABEL).alias("dep"), delay_minutes(ARR_LABEL).alias("arr")).alias("d"),
+        delay_minutes(DEP_LABEL).alias("dep"),
+        delay_minutes(ARR_LABEL).alias("arr"),
     )
-    # One row per flight and load time; ``nv`` counts the distinct delay pairs.
+    n = F.count(F.lit(1))
+
+    def agrees(c: str):
+        # All NULL, or all present and equal.
+        return (F.count(c) == 0) | ((F.count(c) == n) & (F.min(c) == F.max(c)))
+
     per_load = keyed.groupBy(*RAW_KEY, "LoadedAt").agg(
-        F.count_distinct("d").alias("nv"), F.first("d").alias("d")
+        (agrees("dep") & agrees("arr")).alias("same"),
+        F.min("dep").alias("dep"),
+        F.min("arr").alias("arr"),
     )
-    snap = F.struct("nv", "d")
     per_key = per_load.groupBy(*RAW_KEY).agg(
-        F.min_by(snap, "LoadedAt").alias("f"),
-        F.max_by(snap, "LoadedAt").alias("l"),
+        F.min_by("same", "LoadedAt").alias("first_same"),
+        F.min_by("dep", "LoadedAt").alias("first_dep"),
+        F.min_by("arr", "LoadedAt").alias("first_arr"),
+        F.max_by("same", "LoadedAt").alias("last_same"),
+        F.max_by("dep", "LoadedAt").alias("last_dep"),
+        F.max_by("arr", "LoadedAt").alias("last_arr"),
         F.min("LoadedAt").alias("first_loaded"),
         F.max("LoadedAt").alias("last_loaded"),
     )
     changed = (
-        (F.col("f.nv") == 1)
-        & (F.col("l.nv") == 1)
-        & ~F.col("f.d").eqNullSafe(F.col("l.d"))
+        F.col("first_same")
+        & F.col("last_same")
+        & ~(F.col("first_dep").eqNullSafe(F.col("last_dep")) & F.col("first_arr").eqNullSafe(F.col("last_arr")))
     )
     return per_key.where(changed).select(
-        *RAW_KEY,
-        F.col("f.d.dep").alias("first_dep"),
-        F.col("f.d.arr").alias("first_arr"),
-        F.col("l.d.dep").alias("last_dep"),
-        F.col("l.d.arr").alias("last_arr"),
-        "first_loaded",
-        "last_loaded",
+        *RAW_KEY, "first_dep", "first_arr", "last_dep", "last_arr", "first_loaded", "last_loaded"
     )
 
 
