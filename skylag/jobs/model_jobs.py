@@ -63,7 +63,7 @@ def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean flight table the models learn from, kept for later steps."""
     raw, curated = _feeds(spark, data_dir)
-    return prepare_clean(raw, curated)
+    return prepare_clean(raw, curated).select(*FLIGHT_COLUMNS)
 
 
 def intersect_flight_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +107,7 @@ def cleaning_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean flight with its hash bucket and its part of the 80/20 split."""
     raw, curated = _feeds(spark, data_dir)
-    split = add_split(prepare_clean(raw, curated))
-    return split.select(*KEY_COLUMNS, "bucket", "split")
+    return prepare_clean(raw, curated).select(*KEY_COLUMNS, "bucket", "split")
 
 
 def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

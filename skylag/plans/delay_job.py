@@ -133,40 +133,51 @@ class DelayJobRun:
 
 
 def prepare_clean(
-    raw: DataFrame, curated: DataFrame, lineage: str = "keep"
+    raw: DataFrame, curated: DataFrame, lineage: str = "keep", settings: JobSettings = CORRECTED
 ) -> DataFrame:
-    """The clean flight table from both feeds, kept for the model steps.
+    """The clean flight table from both feeds with its ``bucket`` and ``split``, kept for the model steps.
 
-    ``lineage='keep'`` caches it on the executors (a lost block is recomputed);
-    ``'checkpoint'`` writes it to the shared checkpoint folder instead.
+    The split is computed once here, so later steps filter on a column.
+    ``lineage='keep'`` caches the table on the executors (a lost block is
+    recomputed); ``'checkpoint'`` writes it under the shared checkpoint folder.
     """
-    clean = clean_flights(typed_flight_rows(raw), curated)
-    return cut_lineage(clean) if lineage == "checkpoint" else keep(clean)
+    clean = add_split(
+        clean_flights(typed_flight_rows(raw), curated),
+        FLIGHT_COLUMNS,
+        settings.split_seed,
+        settings.train_buckets,
+    )
+    return cut_lineage(clean, "clean-flights") if lineage == "checkpoint" else keep(clean)
 
 
 def fit_delay_models(
     clean: DataFrame, train: DataFrame, features: Sequence[str] = CORRECTED.features
 ) -> DelayModels:
-    """Learn the carrier dictionary on all clean rows and both models on ``train``."""
+    """Learn the carrier dictionary on all clean rows and both models on ``train``.
+
+    The training rows are kept in memory while the two models are fitted, so
+    the second fit does not recompute them.
+    """
     features = tuple(features)
     indexer = fit_carrier_index(clean)
     rows = apply_carrier_index(indexer, train) if CARRIER_INDEX in features else train
-    dep = fit_linear_model(rows, features, DEP_LABEL)
-    arr = fit_linear_model(rows, features, ARR_LABEL)
+    rows = keep(rows.select(*dict.fromkeys([*features, DEP_LABEL, ARR_LABEL])))
+    try:
+        dep = fit_linear_model(rows, features, DEP_LABEL)
+        arr = fit_linear_model(rows, features, ARR_LABEL)
+    finally:
+        rows.unpersist()
     return DelayModels(indexer, dep, arr, features)
 
 
-def _split_parts(clean: DataFrame, settings: JobSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
-    split = add_split(clean, FLIGHT_COLUMNS, settings.split_seed, settings.train_buckets)
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    counts = split.groupBy("split").count().collect()
-    sizes = {r["split"]: r["count"] for r in counts}
-    if not sizes.get("train"):
+def _split_parts(clean: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    train = clean.where(F.col("split") == "train")
+    test = clean.where(F.col("split") == "test")
+    if train.isEmpty():
         raise EmptyInputError("the training set has no rows")
-    if not sizes.get("test"):
+    if test.isEmpty():
         raise EmptyInputError("the test set has no rows")
-    return split, train, test
+    return clean, train, test
 
 
 def run_delay_job(
@@ -182,8 +193,8 @@ def run_delay_job(
     ``delay_flag`` (1 when the total is above the test mean).  For ``AS_WRITTEN``
     it is the join on ``ArrDelay`` in the columns of ``AS_WRITTEN_COLUMNS``.
     """
-    clean = prepare_clean(raw, curated, lineage)
-    split, train, test = _split_parts(clean, settings)
+    clean = prepare_clean(raw, curated, lineage, settings)
+    split, train, test = _split_parts(clean)
     models = fit_delay_models(clean, train, settings.features)
     scored = models.score(test.select(*FLIGHT_COLUMNS))
     if settings.join_predictions_on_arrival:
