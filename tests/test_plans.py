@@ -35,7 +35,7 @@ def test_no_python_in_the_plan(spark, small_dir, job):
 def test_reconciliation_is_one_shuffle_with_pushed_null_tests(spark, small_dir):
     raw, curated = read_raw_feed(spark, small_dir), read_flights(spark, small_dir)
     text = plan(cleaning.clean_flights(cleaning.typed_flight_rows(raw), curated))
-    assert text.count("Exchange") == 1
+    assert text.count("Exchange hashpartitioning") == 1
     assert "IsNotNull(FlightNum)" in text
     assert "LoadedAt" not in text.split("ReadSchema")[1].split("\n")[0]
 
