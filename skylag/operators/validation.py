@@ -28,6 +28,7 @@ from skylag.functions.columns import (
     trimmed_carrier,
 )
 from skylag.operators.reports import BROADCAST_AIRPORTS_MAX
+from skylag.sources.feeds import spread
 
 RULES = ("flight_number", "carrier", "day_fields", "airport", "delay")
 
@@ -49,7 +50,12 @@ def _true(c: Column) -> Column:
 
 
 def with_rule_checks(raw: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add ``reason``: the first broken rule, or NULL for a valid record."""
+    """Add ``reason``: the first broken rule, or NULL for a valid record.
+
+    The checks are per-row work, so an input that scans in fewer tasks than
+    there are cores is spread out first.
+    """
+    raw = spread(raw) if not raw.isStreaming else raw
     joined = raw.join(_known(airports, "OriginAirportID", "_origin_known"), "OriginAirportID", "left").join(
         _known(airports, "DestAirportID", "_dest_known"), "DestAirportID", "left"
     )

@@ -60,25 +60,23 @@ AIRPORTS_SCHEMA = T.StructType(
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", spread_out: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read one table with a declared schema, as Parquet or as headed CSV.
-
-    A table stored as a few large unsplittable blocks (one Parquet row group,
-    say) scans in fewer tasks than the cluster has cores; such a scan is spread
-    over the default parallelism so that parsing and map-side aggregation run
-    in parallel.  A table of many files is read as it is.
-    """
+    """Read one table with a declared schema, as Parquet or as headed CSV."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        df = reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    else:
-        df = reader.format(fmt).load(path)
-    return spread(df) if spread_out else df
+        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return reader.format(fmt).load(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the default parallelism of tasks."""
+    """``df`` over at least the default parallelism of tasks.
+
+    A table stored as a few large unsplittable blocks (one Parquet row group,
+    say) scans in fewer tasks than the cluster has cores.  Steps with heavy
+    per-row work spread such a scan first; a table of many files is left as it
+    is, so on large inputs this adds nothing.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -102,7 +100,7 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport reference table."""
-    return read_table(spark, table_path(data_dir, "airports"), AIRPORTS_SCHEMA, spread_out=False)
+    return read_table(spark, table_path(data_dir, "airports"), AIRPORTS_SCHEMA)
 
 
 def read_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
