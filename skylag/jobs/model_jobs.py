@@ -26,6 +26,7 @@ from skylag.operators.cleaning import (
     drop_duplicates,
     drop_missing,
     intersect_sources,
+    reconciliation_by_origin as reconcile_by_origin,
     reconciliation_counts,
     typed_flight_rows,
 )
@@ -48,6 +49,7 @@ from skylag.plans.refresh import (
     refresh_predictions,
     score_flights,
 )
+from skylag.operators.reports import preview_rows
 from skylag.plans.walk_forward import walk_forward
 from skylag.session import scratch_path
 from skylag.sources.feeds import read_flights, read_raw_feed, read_scheduled
@@ -78,6 +80,12 @@ def source_reconciliation_counts(spark: SparkSession, data_dir: str) -> DataFram
     return reconciliation_counts(typed_flight_rows(raw), curated)
 
 
+def reconciliation_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin airport, distinct flight rows in both feeds, only raw and only curated."""
+    raw, curated = _feeds(spark, data_dir)
+    return reconcile_by_origin(typed_flight_rows(raw), curated)
+
+
 def cleaning_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts after each cleaning step."""
     raw, curated = _feeds(spark, data_dir)
@@ -251,7 +259,7 @@ def preview_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty clean flights ordered by all nine columns."""
     raw, curated = _feeds(spark, data_dir)
     clean = clean_flight_rows(typed_flight_rows(raw), curated)
-    return clean.orderBy(*[F.col(c).asc() for c in FLIGHT_COLUMNS]).limit(20)
+    return preview_rows(clean, 20, list(FLIGHT_COLUMNS))
 
 
 def flag_actual_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,11 @@ def airport_traffic_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.airport_traffic_by_month(read_flights(spark, data_dir), read_airports(spark, data_dir))
 
 
+def carrier_delay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's monthly mean arrival delay against its previous three months."""
+    return reports.carrier_delay_drift(read_flights(spark, data_dir))
+
+
 def approx_distinct_routes_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct routes per carrier."""
     return approximate.approx_distinct_routes_by_carrier(read_flights(spark, data_dir))

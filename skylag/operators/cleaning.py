@@ -152,3 +152,19 @@ def clean_flights(
     """
     cols = list(columns)
     return intersect_sources(drop_missing(raw_typed, cols), drop_missing(curated, cols), cols)
+
+
+def reconciliation_by_origin(
+    raw: DataFrame, curated: DataFrame, columns: Sequence[str] = FLIGHT_COLUMNS
+) -> DataFrame:
+    """Per origin airport: distinct flight rows in both feeds, only raw, only curated.
+
+    The same single aggregation as :func:`reconciliation_counts`, then summed
+    per origin airport, so a disagreement between the feeds can be located.
+    """
+    tagged = tag_sources(raw, curated, columns)
+    return tagged.groupBy("OriginAirportID").agg(
+        F.count_if(F.col("in_raw") & F.col("in_curated")).alias("both"),
+        F.count_if(F.col("in_raw") & ~F.col("in_curated")).alias("raw_only"),
+        F.count_if(~F.col("in_raw") & F.col("in_curated")).alias("curated_only"),
+    )

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skylag.config import (
     ARR_LABEL,
@@ -92,6 +93,16 @@ def carrier_mapping(model: StringIndexerModel) -> list[tuple[str, float]]:
     return [(label, float(i)) for i, label in enumerate(model.labelsArray[0])]
 
 
+def select_features(df: DataFrame, exclude: Sequence[str] = (CARRIER,)) -> list[str]:
+    """Every numeric or boolean column not in ``exclude``, in schema order.
+
+    This is how the job as written chooses its features: whatever columns
+    arrive, except the carrier.  Dates and text cannot be features.
+    """
+    kinds = (T.NumericType, T.BooleanType)
+    return [f.name for f in df.schema.fields if f.name not in exclude and isinstance(f.dataType, kinds)]
+
+
 def feature_array(features: Sequence[str] = CORRECTED_FEATURES) -> Column:
     """The feature values as one array of doubles, in model order."""
     return F.array(*[F.col(c).cast("double") for c in features])

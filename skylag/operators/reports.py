@@ -163,6 +163,16 @@ def top_delayed_routes(flights: DataFrame, n: int = 20, min_rows: int = 100) ->
     return top.select(rank.alias("route_rank"), ORIGIN, DEST, "arr_rows", "mean_arr_delay")
 
 
+def preview_rows(df: DataFrame, n: int = 20, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in a fixed order (all columns ascending by default).
+
+    A sorted limit is planned as a top-k: every task keeps its own first ``n``
+    rows and only those are merged.
+    """
+    keys = order or df.columns
+    return df.orderBy(*[F.col(c).asc() for c in keys]).limit(n)
+
+
 def value_percentiles(
     df: DataFrame, group: str, value: str, quantiles: dict[str, float]
 ) -> DataFrame:
@@ -289,3 +299,32 @@ def airport_traffic_by_month(flights: DataFrame, airports: DataFrame) -> DataFra
     )
     named = with_airports(traffic, airports, "airport_id", ["name"])
     return named.select("airport_id", "month_start", "name", "departures", "arrivals")
+
+
+def carrier_delay_drift(flights: DataFrame, months: int = 3) -> DataFrame:
+    """Each carrier's monthly mean arrival delay beside its mean over the previous months.
+
+    ``trailing_mean`` weighs the ``months`` calendar months before the month by
+    their arrival counts (NULL when the carrier flew none of them); ``drift`` is
+    the month's mean minus it.  Rows are summed per carrier and month first, so
+    the window runs over one row per month of each carrier.
+    """
+    monthly = (
+        distinct_rows(flights)
+        .where(F.col(ARR_LABEL).isNotNull())
+        .groupBy(CARRIER, month_start("FlightDate").alias("month_start"))
+        .agg(_rows().alias("arr_rows"), F.sum(ARR_LABEL).alias("arr_sum"))
+    )
+    month_no = F.year("month_start") * 12 + F.month("month_start")
+    before = Window.partitionBy(CARRIER).orderBy(month_no).rangeBetween(-months, -1)
+    trailing_rows = F.sum("arr_rows").over(before)
+    trailing = F.when(trailing_rows > 0, F.sum("arr_sum").over(before) / trailing_rows).cast("double")
+    mean = (F.col("arr_sum") / F.col("arr_rows")).cast("double")
+    return monthly.select(
+        CARRIER,
+        "month_start",
+        "arr_rows",
+        mean.alias("mean_arr_delay"),
+        trailing.alias("trailing_mean"),
+        (mean - trailing).alias("drift"),
+    )

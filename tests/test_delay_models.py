@@ -138,3 +138,22 @@ def test_walk_forward_matches_refitting_each_month(spark, medium_dir):
         assert row.train_rows == len(train)
         assert row.test_rows == len(test)
         assert row.rmse_dep == pytest.approx(rmse, rel=1e-6)
+
+
+def test_as_written_features_are_every_numeric_column_but_the_carrier(spark, small_dir):
+    from skylag.config import AS_WRITTEN_FEATURES
+    from skylag.operators.modeling import select_features
+    from skylag.plans.delay_job import prepare_clean
+
+    clean = prepare_clean(read_raw_feed(spark, small_dir), read_flights(spark, small_dir))
+    assert tuple(select_features(clean.select(*clean.columns[:9]))) == AS_WRITTEN_FEATURES
+
+
+def test_rmse_equals_the_regression_evaluator(spark, medium_dir):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    run = run_delay_job(read_raw_feed(spark, medium_dir), read_flights(spark, medium_dir), CORRECTED)
+    scored = run.scored_test.withColumn("DepDelay", run.scored_test.DepDelay.cast("double"))
+    evaluator = RegressionEvaluator(labelCol="DepDelay", predictionCol="pred_dep", metricName="rmse")
+    got = {r.label: r.rmse for r in model_jobs.evaluate_rmse(spark, medium_dir).collect()}
+    assert got["DepDelay"] == pytest.approx(evaluator.evaluate(scored), rel=1e-9)
