@@ -228,18 +228,60 @@ def joined_arrival_mean(scored: DataFrame, left: str = "pred_dep", right: str =
     return totals["num"] / totals["den"]
 
 
+# Joined rows one task may produce for a single ArrDelay value.  A value held
+# by n test rows yields n² rows; above this, its left rows are split into
+# salted groups, each joined with a copy of the value's right rows.
+MAX_PAIRS_PER_TASK = 5_000_000
+
+# Bound on the number of hot ArrDelay values whose salt counts are sent to
+# every task.  Values are whole minutes, so real data has a few thousand.
+MAX_HOT_KEYS = 100_000
+
+
+def join_on_arrival(
+    left: DataFrame, right: DataFrame, max_pairs: int = MAX_PAIRS_PER_TASK
+) -> DataFrame:
+    """Left join of ``left`` and ``right`` on ``ArrDelay``, with hot values split.
+
+    ``right`` must hold every key of ``left`` with the same row count (the two
+    sides are scorings of the same rows).  A value with n rows gets
+    ``s = min(n, ceil(n² / max_pairs))`` salts: each left row takes one salt from
+    a hash of its values and the right rows are copied once per salt, so no
+    task produces more than about ``max_pairs`` rows for one value.  Values
+    below the bound are joined as they are.
+    """
+    n = F.count(F.lit(1))
+    salts = F.least(n, F.ceil(n * n / F.lit(float(max_pairs)))).cast("int")
+    hot = right.groupBy(ARR_LABEL).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
+    hot_keys = hot.count()
+    if hot_keys == 0:
+        return left.join(right, ARR_LABEL, "left")
+    if hot_keys > MAX_HOT_KEYS:
+        raise ValueError(f"{hot_keys} hot ArrDelay values exceed {MAX_HOT_KEYS}")
+    hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    left_salted = left.join(hot, ARR_LABEL, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")).cast("int"))
+    )
+    right_salted = right.join(hot, ARR_LABEL, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    )
+    joined = left_salted.drop("_salts").join(right_salted.drop("_salts"), [ARR_LABEL, "_salt"], "left")
+    return joined.drop("_salt")
+
+
 def _join_on_arrival(scored: DataFrame, direction: str) -> tuple[DataFrame, float | None]:
     """The job's many-to-many join of the two predictions on ``ArrDelay``.
 
     Every left row pairs with every right row of equal ``ArrDelay``, so a key
-    held by n rows gives n² rows.  Hot keys are split by adaptive execution's
-    skew-join handling; the mean is found without computing the join.
+    held by n rows gives n² rows.  Hot keys are salted (see
+    :func:`join_on_arrival`); the mean is found without computing the join.
     """
     left = scored.select(
         ARR_LABEL, "FlightNum", "OriginAirportID", "DestAirportID", DEP_LABEL, "FlightDate", "pred_dep"
     )
     right = scored.select(ARR_LABEL, "pred_arr")
-    joined = left.join(right, ARR_LABEL, "left")
+    joined = join_on_arrival(left, right)
     with_total = add_total(joined, "pred_dep", "pred_arr", "pred_total")
     mean_total = joined_arrival_mean(scored)
     flagged = flag_against(with_total, "pred_total", mean_total, direction, "delay_flag")

@@ -207,12 +207,15 @@ def daily_counts_with_watermark(
     flight date ``allowed_lateness`` older than the newest seen is expected;
     records arriving after their day closed are dropped.
     """
-    events = stream.withColumn("flight_time", F.col("FlightDate").cast("timestamp"))
+    # Midnight UTC of the flight date, whatever the session time zone, so that
+    # one-day windows (aligned to UTC) hold exactly one flight date each.
+    midnight = F.timestamp_seconds(F.unix_date(F.col("FlightDate")).cast("long") * 86_400)
+    events = stream.withColumn("flight_time", midnight)
     daily = (
         events.withWatermark("flight_time", allowed_lateness)
         .groupBy(F.window("flight_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("flights"))
-        .select(F.to_date(F.col("window.start")).alias("FlightDate"), "flights")
+        .select(utc_date(F.col("window.start")).alias("FlightDate"), "flights")
     )
     writer = daily.writeStream.format("parquet").option("path", out_path).outputMode("append")
     return _catch_up(writer, checkpoint, "daily_counts")

@@ -177,3 +177,17 @@ def test_empty_training_set_is_an_error(spark):
     curated = spark.createDataFrame([], FLIGHTS_SCHEMA)
     with pytest.raises(EmptyInputError):
         run_delay_job(raw, curated)
+
+
+def test_salted_arrival_join_equals_the_plain_join(spark):
+    from skylag.plans.delay_job import join_on_arrival
+
+    # One hot ArrDelay value (0) with 60 rows, others with a few.
+    rows = [(0, i, float(i)) for i in range(60)] + [(5, 100 + i, 1.0) for i in range(3)] + [(7, 200, 2.0)]
+    scored = spark.createDataFrame(rows, "ArrDelay int, FlightNum int, pred float")
+    left = scored.select("ArrDelay", "FlightNum", F.col("pred").alias("pred_dep"))
+    right = scored.select("ArrDelay", F.col("pred").alias("pred_arr"))
+    plain = left.join(right, "ArrDelay", "left")
+    salted = join_on_arrival(left, right, max_pairs=100)
+    assert salted.count() == 60 * 60 + 9 + 1
+    assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
