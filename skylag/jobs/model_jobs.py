@@ -6,6 +6,8 @@ write output put it in a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +21,9 @@ from skylag.config import (
     CORRECTED_FEATURES,
     DEP_LABEL,
     FLIGHT_COLUMNS,
+    TRAIN_BUCKETS,
 )
-from skylag.functions.columns import month_start
+from skylag.functions.columns import month_start, split_bucket
 from skylag.operators.cleaning import (
     clean_flights as clean_flight_rows,
     drop_duplicates,
@@ -28,6 +31,7 @@ from skylag.operators.cleaning import (
     intersect_sources,
     reconciliation_by_origin as reconcile_by_origin,
     reconciliation_counts,
+    tag_sources,
     typed_flight_rows,
 )
 from skylag.operators.modeling import (
@@ -87,28 +91,37 @@ def reconciliation_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts after each cleaning step."""
+    """Row counts after each cleaning step.
+
+    The reconciled, clean, training and test counts all come from the one
+    aggregation that tags each distinct flight row with the feeds holding it.
+    """
     raw, curated = _feeds(spark, data_dir)
-    raw_rows = raw.count()
-    raw_without_nulls = drop_missing(raw).count()
+    cols = list(FLIGHT_COLUMNS)
+    raw_counts = raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in raw.columns])).alias("raw_without_nulls"),
+    ).first()
     raw_distinct = drop_duplicates(raw).count()
-    typed = typed_flight_rows(raw)
-    both_sources = intersect_sources(typed, curated).count()
-    clean = clean_flight_rows(typed, curated)
-    split = add_split(clean).agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "test").alias("test_rows"),
+    curated_rows = curated.count()
+    tagged = tag_sources(typed_flight_rows(raw), curated)
+    both = F.col("in_raw") & F.col("in_curated")
+    clean = both & reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+    train = clean & (split_bucket(*cols) < TRAIN_BUCKETS)
+    counts = tagged.agg(
+        F.count_if(both).alias("both_sources"),
+        F.count_if(clean).alias("clean_rows"),
+        F.count_if(train).alias("train_rows"),
     )
-    return split.select(
-        F.lit(raw_rows).cast("bigint").alias("raw_rows"),
-        F.lit(curated.count()).cast("bigint").alias("curated_rows"),
+    return counts.select(
+        F.lit(raw_counts["raw_rows"]).cast("bigint").alias("raw_rows"),
+        F.lit(curated_rows).cast("bigint").alias("curated_rows"),
         F.lit(raw_distinct).cast("bigint").alias("raw_distinct"),
-        F.lit(raw_without_nulls).cast("bigint").alias("raw_without_nulls"),
-        F.lit(both_sources).cast("bigint").alias("both_sources"),
+        F.lit(raw_counts["raw_without_nulls"]).cast("bigint").alias("raw_without_nulls"),
+        F.col("both_sources").cast("bigint"),
         F.col("clean_rows").cast("bigint"),
         F.col("train_rows").cast("bigint"),
-        F.col("test_rows").cast("bigint"),
+        (F.col("clean_rows") - F.col("train_rows")).cast("bigint").alias("test_rows"),
     )
 
 
@@ -204,7 +217,8 @@ def delay_job_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_delay_job(raw, curated, AS_WRITTEN)
     out = scratch_path(spark, "delay-job-as-written")
     write_csv(run.predictions, out, single_file=True)
-    return run.predictions
+    # The written file is the result; reading it back does not rerun the join.
+    return read_csv(spark, out, run.predictions.schema)
 
 
 def delay_job_literal_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
