@@ -10,12 +10,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skylag.config import (
     ARR_LABEL,
     AS_WRITTEN,
-    AS_WRITTEN_FEATURES,
     CARRIER,
     CORRECTED,
     CORRECTED_FEATURES,
@@ -23,11 +21,10 @@ from skylag.config import (
     FLIGHT_COLUMNS,
     TRAIN_BUCKETS,
 )
-from skylag.functions.columns import month_start, split_bucket
+from skylag.functions.columns import split_bucket
 from skylag.operators.cleaning import (
     clean_flights as clean_flight_rows,
     drop_duplicates,
-    drop_missing,
     intersect_sources,
     reconciliation_by_origin as reconcile_by_origin,
     reconciliation_counts,
@@ -35,7 +32,6 @@ from skylag.operators.cleaning import (
     typed_flight_rows,
 )
 from skylag.operators.modeling import (
-    EmptyInputError,
     add_split,
     apply_carrier_index,
     carrier_mapping,
@@ -43,7 +39,7 @@ from skylag.operators.modeling import (
     fit_carrier_index,
     random_split,
 )
-from skylag.operators.scoring import add_total, flag_against
+from skylag.operators.scoring import flag_against
 from skylag.plans.delay_job import literal_job, prepare_clean, run_delay_job
 from skylag.plans.refresh import (
     append_performance_history,

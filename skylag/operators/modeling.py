@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skylag.config import (
-    ARR_LABEL,
     CARRIER,
     CARRIER_INDEX,
     CORRECTED_FEATURES,
-    DEP_LABEL,
     FLIGHT_COLUMNS,
     SPLIT_SEED,
     TRAIN_BUCKETS,
@@ -180,8 +178,6 @@ def require_rows(df: DataFrame, what: str) -> None:
 
 
 __all__ = [
-    "ARR_LABEL",
-    "DEP_LABEL",
     "EmptyInputError",
     "add_split",
     "apply_carrier_index",

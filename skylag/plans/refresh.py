@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylag.config import ARR_LABEL, CORRECTED, DEP_LABEL, FLIGHT_COLUMNS, JobSettings
+from skylag.config import ARR_LABEL, CORRECTED, DEP_LABEL, JobSettings
 from skylag.functions.columns import month_start
 from skylag.plans.delay_job import DelayJobRun, DelayModels, run_delay_job
 from skylag.sources.feeds import FLIGHTS_SCHEMA
@@ -62,15 +62,6 @@ class RefreshResult:
     run: DelayJobRun
 
 
-def test_errors(scored: DataFrame) -> DataFrame:
-    """One-row table: test rows and both root mean squared errors."""
-    return scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.sqrt(F.avg((F.col(DEP_LABEL) - F.col("pred_dep")) ** 2)).alias("rmse_dep"),
-        F.sqrt(F.avg((F.col(ARR_LABEL) - F.col("pred_arr")) ** 2)).alias("rmse_arr"),
-    )
-
-
 def run_metrics(run: DelayJobRun) -> dict:
     """Row counts, test errors, mean total and flagged rows of one corrected run."""
     counts = run.split.agg(
@@ -168,7 +159,6 @@ def append_performance_history(report: DataFrame, history_path: str, run_date: d
 
 
 __all__ = [
-    "FLIGHT_COLUMNS",
     "METRICS_SCHEMA",
     "PREDICTIONS_SCHEMA",
     "RefreshResult",
@@ -180,5 +170,4 @@ __all__ = [
     "refresh_predictions",
     "run_metrics",
     "score_flights",
-    "test_errors",
 ]
