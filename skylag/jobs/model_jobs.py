@@ -341,21 +341,12 @@ def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "predictions-csv")
     write_csv(run.predictions, out, single_file=True)
     back = read_csv(spark, out)
-    return back.select(
-        F.col("DayofMonth").cast("int"),
-        F.col("DayOfWeek").cast("int"),
-        F.col("Carrier").cast("string"),
-        F.col("FlightNum").cast("int"),
-        F.col("OriginAirportID").cast("bigint"),
-        F.col("DestAirportID").cast("bigint"),
-        F.col("DepDelay").cast("int"),
-        F.col("ArrDelay").cast("int"),
-        F.col("FlightDate").cast("date"),
-        F.col("pred_dep").cast("double"),
-        F.col("pred_arr").cast("double"),
-        F.col("pred_total").cast("double"),
-        F.col("delay_flag").cast("int"),
-    )
+    expected = run.predictions.schema
+    if [f.dataType for f in back.schema.fields] != [f.dataType for f in expected.fields]:
+        # Inference can misread a column (digit-only carrier codes as numbers);
+        # the declared schema then reads the same file without loss.
+        back = read_csv(spark, out, expected)
+    return back
 
 
 def score_scheduled_flights(spark: SparkSession, data_dir: str) -> DataFrame:

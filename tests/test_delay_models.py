@@ -157,3 +157,27 @@ def test_rmse_equals_the_regression_evaluator(spark, medium_dir):
     evaluator = RegressionEvaluator(labelCol="DepDelay", predictionCol="pred_dep", metricName="rmse")
     got = {r.label: r.rmse for r in model_jobs.evaluate_rmse(spark, medium_dir).collect()}
     assert got["DepDelay"] == pytest.approx(evaluator.evaluate(scored), rel=1e-9)
+
+
+def test_scheduled_scores_follow_the_stored_coefficients(spark, odd_dir):
+    coefs = {}
+    for r in model_jobs.model_coefficients(spark, odd_dir).collect():
+        coefs.setdefault(r.label, {})[r.term] = r.coefficient
+    index = {r.Carrier: r.carrier_index for r in model_jobs.carrier_index_mapping(spark, odd_dir).collect()}
+    scored = model_jobs.score_scheduled_flights(spark, odd_dir).toPandas()
+    known = scored.Carrier.isin(list(index))
+
+    def predict(label):
+        c = coefs[label]
+        value = c["intercept"] + sum(
+            c[f] * scored[f].astype(float) for f in ["DayofMonth", "DayOfWeek", "FlightNum", "OriginAirportID", "DestAirportID"]
+        )
+        return value + c["carrier_index"] * scored.Carrier.map(index).astype(float)
+
+    expected_dep = predict("DepDelay")
+    assert scored.pred_dep[~known].isna().all() and (scored.delay_flag[~known] == 0).all()
+    assert np.allclose(scored.pred_dep[known], expected_dep[known], rtol=1e-9, atol=1e-6)
+    total = scored.pred_total[known]
+    mean = total.mean()
+    clear = (total - mean).abs() > 1e-6
+    assert ((total[clear] > mean).astype(int) == scored.delay_flag[known][clear]).all()
