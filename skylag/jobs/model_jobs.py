@@ -248,20 +248,23 @@ def script_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_written_join_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ArrDelay value: test rows n, joined rows n², and the sum of joined totals."""
+    """Per ArrDelay value: test rows n, joined rows n², and the sum of joined totals.
+
+    As written, each model reproduces its own label, so a joined row's total is
+    the left row's departure delay plus the shared arrival delay; the n² rows of
+    a value sum to ``n × (Σ DepDelay + n × ArrDelay)``, computed without the join.
+    """
     raw, curated = _feeds(spark, data_dir)
     run = run_delay_job(raw, curated, AS_WRITTEN)
     per_key = run.scored_test.groupBy(ARR_LABEL).agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.sum("pred_dep").alias("sum_dep"),
-        F.sum("pred_arr").alias("sum_arr"),
+        F.count(F.lit(1)).alias("test_rows"), F.sum(DEP_LABEL).alias("sum_dep")
     )
     n = F.col("test_rows")
     return per_key.select(
         ARR_LABEL,
         n.alias("test_rows"),
         (n * n).alias("joined_rows"),
-        (n * (F.col("sum_dep") + F.col("sum_arr"))).cast("double").alias("total_sum"),
+        (n * (F.col("sum_dep") + n * F.col(ARR_LABEL))).cast("double").alias("total_sum"),
     )
 
 

@@ -225,23 +225,36 @@ def delay_histogram_by_carrier(flights: DataFrame, width: int = 15) -> DataFrame
 
 
 def dep_arr_correlation_by_carrier(flights: DataFrame) -> DataFrame:
-    """Pearson correlation and least-squares slope of arrival on departure delay, per carrier."""
+    """Pearson correlation and least-squares slope of arrival on departure delay, per carrier.
+
+    Delays are whole minutes, so the sums behind both statistics are exact
+    integers; they are combined in 38-digit decimals
+    (``n·Σxy − Σx·Σy`` and the like) and rounded once, at the end.  The result
+    carries no cancellation error and does not depend on how rows were split
+    between tasks.
+    """
     both = F.col(DEP_LABEL).isNotNull() & F.col(ARR_LABEL).isNotNull()
-    x = F.when(both, F.col(DEP_LABEL).cast("double"))
-    y = F.when(both, F.col(ARR_LABEL).cast("double"))
-    stats = distinct_rows(flights).groupBy(CARRIER).agg(
+    wide = "decimal(38,0)"
+    x = F.when(both, F.col(DEP_LABEL)).cast(wide)
+    y = F.when(both, F.col(ARR_LABEL)).cast(wide)
+    sums = distinct_rows(flights).groupBy(CARRIER).agg(
         F.count_if(both).alias("pairs"),
-        F.covar_pop(x, y).alias("cxy"),
-        F.var_pop(x).alias("vx"),
-        F.var_pop(y).alias("vy"),
-        F.corr(x, y).alias("r"),
+        F.sum(x).alias("sx"),
+        F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"),
+        F.sum(y * y).alias("syy"),
+        F.sum(x * y).alias("sxy"),
     )
-    ok = (F.col("pairs") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return stats.select(
+    n = F.col("pairs").cast(wide)
+    cxy = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
+    vx = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
+    vy = (n * F.col("syy") - F.col("sy") * F.col("sy")).cast("double")
+    ok = (F.col("pairs") >= 2) & (vx > 0) & (vy > 0)
+    return sums.select(
         CARRIER,
-        "pairs",
-        F.when(ok, F.col("r")).alias("correlation"),
-        F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).alias("slope"),
+        F.col("pairs").cast("bigint").alias("pairs"),
+        F.when(ok, cxy / F.sqrt(vx * vy)).alias("correlation"),
+        F.when(vx > 0, cxy / vx).alias("slope"),
     )
 
 
