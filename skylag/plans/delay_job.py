@@ -46,7 +46,7 @@ from skylag.operators.modeling import (
     unpack_pipeline_model,
 )
 from skylag.operators.scoring import add_total, flag_against
-from skylag.session import cut_lineage, keep
+from skylag.session import keep, remove_written, write_and_reread
 
 PREDICTION_COLUMNS = ("pred_dep", "pred_arr", "pred_total", "delay_flag")
 
@@ -120,6 +120,7 @@ class DelayJobRun:
     predictions: DataFrame
     mean_total: float | None
     settings: JobSettings
+    written: str | None = None
 
     def train(self) -> DataFrame:
         return self.split.where(F.col("split") == "train")
@@ -128,8 +129,23 @@ class DelayJobRun:
         return self.split.where(F.col("split") == "test")
 
     def release(self) -> None:
-        """Free the kept clean table."""
-        self.clean.unpersist()
+        """Free the clean table: uncache it, or delete the folder this run wrote.
+
+        The run's lazy tables cannot be used afterwards.
+        """
+        if self.written:
+            remove_written(self.clean.sparkSession, self.written)
+        else:
+            self.clean.unpersist()
+
+
+def _clean_with_split(raw: DataFrame, curated: DataFrame, settings: JobSettings) -> DataFrame:
+    return add_split(
+        clean_flights(typed_flight_rows(raw), curated),
+        FLIGHT_COLUMNS,
+        settings.split_seed,
+        settings.train_buckets,
+    )
 
 
 def prepare_clean(
@@ -141,13 +157,10 @@ def prepare_clean(
     ``lineage='keep'`` caches the table on the executors (a lost block is
     recomputed); ``'checkpoint'`` writes it under the shared checkpoint folder.
     """
-    clean = add_split(
-        clean_flights(typed_flight_rows(raw), curated),
-        FLIGHT_COLUMNS,
-        settings.split_seed,
-        settings.train_buckets,
-    )
-    return cut_lineage(clean, "clean-flights") if lineage == "checkpoint" else keep(clean)
+    clean = _clean_with_split(raw, curated, settings)
+    if lineage == "checkpoint":
+        return write_and_reread(clean, "clean-flights")[0]
+    return keep(clean)
 
 
 def fit_delay_models(
@@ -193,19 +206,28 @@ def run_delay_job(
     ``delay_flag`` (1 when the total is above the test mean).  For ``AS_WRITTEN``
     it is the join on ``ArrDelay`` in the columns of ``AS_WRITTEN_COLUMNS``.
     """
-    clean = prepare_clean(raw, curated, lineage, settings)
-    split, train, test = _split_parts(clean)
-    models = fit_delay_models(clean, train, settings.features)
-    scored = models.score(test.select(*FLIGHT_COLUMNS))
-    if settings.join_predictions_on_arrival:
-        predictions, mean_total = _join_on_arrival(scored, settings.flag_direction)
+    written = None
+    if lineage == "checkpoint":
+        clean, written = write_and_reread(_clean_with_split(raw, curated, settings), "clean-flights")
     else:
-        scored_total = add_total(scored, "pred_dep", "pred_arr", "pred_total")
-        mean_total = scored_total.agg(F.avg("pred_total")).first()[0]
-        predictions = flag_against(
-            scored_total, "pred_total", mean_total, settings.flag_direction, "delay_flag"
-        )
-    return DelayJobRun(clean, split, models, scored, predictions, mean_total, settings)
+        clean = prepare_clean(raw, curated, lineage, settings)
+    try:
+        split, train, test = _split_parts(clean)
+        models = fit_delay_models(clean, train, settings.features)
+        scored = models.score(test.select(*FLIGHT_COLUMNS))
+        if settings.join_predictions_on_arrival:
+            predictions, mean_total = _join_on_arrival(scored, settings.flag_direction)
+        else:
+            scored_total = add_total(scored, "pred_dep", "pred_arr", "pred_total")
+            mean_total = scored_total.agg(F.avg("pred_total")).first()[0]
+            predictions = flag_against(
+                scored_total, "pred_total", mean_total, settings.flag_direction, "delay_flag"
+            )
+    except BaseException:
+        if written:
+            remove_written(clean.sparkSession, written)
+        raise
+    return DelayJobRun(clean, split, models, scored, predictions, mean_total, settings, written)
 
 
 def joined_arrival_mean(scored: DataFrame, left: str = "pred_dep", right: str = "pred_arr") -> float | None:

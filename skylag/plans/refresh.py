@@ -56,10 +56,11 @@ METRICS_SCHEMA = T.StructType(
 
 @dataclass
 class RefreshResult:
+    """The published version, its folder and the run metrics."""
+
     version: str
     path: str
     metrics: DataFrame
-    run: DelayJobRun
 
 
 def run_metrics(run: DelayJobRun) -> dict:
@@ -92,16 +93,23 @@ def refresh_predictions(
     out_root: str,
     settings: JobSettings = CORRECTED,
 ) -> RefreshResult:
-    """Refit on both feeds and publish predictions, models and metrics atomically."""
+    """Refit on both feeds and publish predictions, models and metrics atomically.
+
+    The clean table is written once under the checkpoint root for the model
+    steps and deleted when the version is published.
+    """
     run = run_delay_job(raw, curated, settings, lineage="checkpoint")
-    version = new_version_id()
-    path = version_path(out_root, version)
-    write_csv(run.predictions.select(*PREDICTIONS_SCHEMA.fieldNames()), f"{path}/predictions")
-    run.models.save(f"{path}/model")
-    metrics = spark.createDataFrame([run_metrics(run)], METRICS_SCHEMA)
-    metrics.coalesce(1).write.mode("overwrite").json(f"{path}/metrics")
-    mark_published(spark, out_root, version)
-    return RefreshResult(version, path, metrics, run)
+    try:
+        version = new_version_id()
+        path = version_path(out_root, version)
+        write_csv(run.predictions.select(*PREDICTIONS_SCHEMA.fieldNames()), f"{path}/predictions")
+        run.models.save(f"{path}/model")
+        metrics = spark.createDataFrame([run_metrics(run)], METRICS_SCHEMA)
+        metrics.coalesce(1).write.mode("overwrite").json(f"{path}/metrics")
+        mark_published(spark, out_root, version)
+    finally:
+        run.release()
+    return RefreshResult(version, path, metrics)
 
 
 def published_predictions(spark: SparkSession, out_root: str) -> DataFrame:

@@ -48,6 +48,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/skylag/{name}-{uuid.uuid4().hex}"
 
 
+def write_and_reread(df: DataFrame, name: str = "table") -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet in a new folder under the checkpoint root; return the reread table and the folder."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and return the reread table.
 
@@ -56,10 +64,19 @@ def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     the plan runs once: the write is the only job, and readers of the table
     get Parquet's column pruning and filter pushdown.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return write_and_reread(df, name)[0]
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by :func:`write_and_reread` in this run.
+
+    Only folders under this library's part of the checkpoint root are removed.
+    """
+    own = f"{checkpoint_root(spark)}/skylag/"
+    if not path.startswith(own):
+        raise ValueError(f"{path} was not written by this library")
+    fs, hpath = hadoop_fs(spark, path)
+    fs.delete(hpath, True)
 
 
 def keep(df: DataFrame) -> DataFrame:
