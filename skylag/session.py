@@ -94,3 +94,24 @@ def hadoop_fs(spark: SparkSession, path: str):
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath
+
+
+def cluster_settings(input_bytes: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of Parquet.
+
+    Shuffle partitions are sized so that each holds about ``partition_bytes``
+    before adaptive execution coalesces small ones; skewed join partitions are
+    split at run time; scans read splits of the same size.  Pass the result to
+    ``SparkSession.builder.config(map=...)``; ``spark.checkpoint.dir`` must
+    still name a folder every executor can reach.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.session.timeZone": "UTC",
+    }
