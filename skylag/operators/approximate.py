@@ -50,10 +50,12 @@ def approx_distinct_routes_by_carrier(flights: DataFrame) -> DataFrame:
     )
 
 
-def approx_arr_delay_quantiles(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_arr_delay_quantiles(flights: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of arrival delay per carrier.
 
-    ``accuracy`` bounds the rank error at n / accuracy.
+    ``accuracy`` bounds the rank error at n / accuracy: 0.1% by default, a tenth
+    of the 1% the report allows.  A sketch's size grows with ``accuracy`` and
+    every map task ships one per carrier, so it is kept no finer than needed.
     """
     q = F.percentile_approx(ARR_LABEL, [0.5, 0.9, 0.99], accuracy)
     per = (
