@@ -59,14 +59,33 @@ AIRPORTS_SCHEMA = T.StructType(
 )
 
 
+# The CSV parser returns its null marker for an unquoted empty field and
+# empty text for a quoted one ("").  Reading with a marker no real field can
+# equal, and then treating that marker as NULL, keeps the two apart.
+CSV_NULL_MARKER = "\u0000"
+
+
+def csv_reader(spark: SparkSession):
+    """A reader for headed CSV: unquoted empty fields are NULL, quoted ones empty text.
+
+    White space around values is kept, as delivered.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("nullValue", CSV_NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("mode", "PERMISSIVE")
+    )
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
 ) -> DataFrame:
     """Read one table with a declared schema, as Parquet or as headed CSV."""
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return reader.format(fmt).load(path)
+        return csv_reader(spark).schema(schema).csv(path)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skylag.session import hadoop_fs
+from skylag.sources.feeds import csv_reader
 
 PUBLISHED = "_published"
 VERSIONS = "versions"
@@ -27,7 +28,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` gathers the rows into one writer task so that the folder
     holds exactly one data file; the plan before that exchange still runs in
     parallel.  NULL is written as an empty field and empty text as ``""``, so
-    the two stay apart when read back.
+    the two stay apart when read back; white space around values is kept.
     """
     out = df.repartition(1) if single_file else df
     (
@@ -35,27 +36,21 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
-# The CSV parser returns its null marker for an unquoted empty field and
-# empty text for a quoted one ("").  Reading with a marker no real field can
-# equal, and then treating that marker as NULL, keeps the two apart.
-_UNQUOTED_EMPTY = "\u0000"
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV written by :func:`write_csv`; with no schema the types are inferred.
 
     An unquoted empty field reads as NULL and a quoted empty field as empty text.
     """
-    reader = spark.read.option("header", True).option("nullValue", _UNQUOTED_EMPTY)
+    reader = csv_reader(spark)
     if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(schema).csv(path)
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:

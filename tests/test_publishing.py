@@ -48,3 +48,24 @@ def test_cluster_settings_size_partitions_by_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_delay_job_from_csv_feeds_equals_parquet(spark, small_dir, tmp_path):
+    from skylag.plans.delay_job import run_delay_job
+    from skylag.sources.feeds import (
+        FLIGHTS_SCHEMA,
+        RAW_FEED_SCHEMA,
+        read_flights,
+        read_raw_feed,
+        read_table,
+    )
+
+    raw, curated = read_raw_feed(spark, small_dir), read_flights(spark, small_dir)
+    write_csv(raw, str(tmp_path / "raw"))
+    write_csv(curated, str(tmp_path / "flights"))
+    raw_csv = read_table(spark, str(tmp_path / "raw"), RAW_FEED_SCHEMA, fmt="csv")
+    curated_csv = read_table(spark, str(tmp_path / "flights"), FLIGHTS_SCHEMA, fmt="csv")
+    assert raw_csv.count() == raw.count() and raw_csv.exceptAll(raw).isEmpty()
+    a = run_delay_job(raw, curated).predictions
+    b = run_delay_job(raw_csv, curated_csv).predictions
+    assert a.count() == b.count() and a.exceptAll(b).isEmpty()
