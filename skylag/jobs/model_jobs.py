@@ -314,6 +314,25 @@ def prediction_error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def route_prediction_bias(spark: SparkSession, data_dir: str, min_rows: int = 20) -> DataFrame:
+    """Routes the corrected models misjudge: mean signed test error per route.
+
+    Only routes with at least ``min_rows`` test flights are reported; a positive
+    bias means the route's flights were later than predicted.
+    """
+    raw, curated = _feeds(spark, data_dir)
+    run = run_delay_job(raw, curated, CORRECTED)
+    dep_err = F.col(DEP_LABEL) - F.col("pred_dep")
+    arr_err = F.col(ARR_LABEL) - F.col("pred_arr")
+    per_route = run.scored_test.groupBy("OriginAirportID", "DestAirportID").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(dep_err).alias("bias_dep"),
+        F.avg(arr_err).alias("bias_arr"),
+        F.sqrt(F.avg(arr_err * arr_err)).alias("rmse_arr"),
+    )
+    return per_route.where(F.col("test_rows") >= min_rows)
+
+
 def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows and both RMSEs per flight month, appended to a history table."""
     raw, curated = _feeds(spark, data_dir)

@@ -54,6 +54,18 @@ def test_per_carrier_reports(spark, medium_dir, corrected):
         assert r.bias_arr == pytest.approx((g.ArrDelay - g.pred_arr).mean(), abs=1e-9)
 
 
+def test_route_bias(spark, medium_dir, corrected):
+    got = {(r.OriginAirportID, r.DestAirportID): r for r in model_jobs.route_prediction_bias(spark, medium_dir).collect()}
+    expected = {}
+    for route, g in corrected.groupby(["OriginAirportID", "DestAirportID"]):
+        if len(g) >= 20:
+            expected[route] = g
+    assert got.keys() == expected.keys()
+    for route, g in expected.items():
+        assert got[route].test_rows == len(g)
+        assert got[route].bias_arr == pytest.approx((g.ArrDelay - g.pred_arr).mean(), abs=1e-9)
+
+
 def test_monthly_performance(spark, medium_dir, corrected):
     c = corrected.assign(month=pd.to_datetime(corrected.FlightDate).dt.to_period("M"))
     got = {pd.Timestamp(r.month_start).to_period("M"): r for r in model_jobs.model_performance_report(spark, medium_dir).collect()}
