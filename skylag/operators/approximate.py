@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skylag.config import ARR_LABEL, CARRIER
 from skylag.functions.columns import trimmed_carrier
+from skylag.session import keep
 
 # Relative standard deviations of the distinct-count sketches.  A sketch's
 # size grows as 1 / rsd², and every map task ships one sketch per group, so
@@ -129,11 +130,15 @@ def sampled_mean_by_group(
         F.avg(F.when(~big, x)).alias("small_mean"),
     )
     se = F.sqrt(F.col("sample_var") / F.col("k") * (F.lit(1.0) - F.col("k") / F.col("n")))
-    est = stats.select(
-        group,
-        "n",
-        F.when(F.col("n") >= min_rows, F.col("sample_mean")).otherwise(F.col("small_mean")).alias("est_mean"),
-        F.when(F.col("n") >= min_rows, se).otherwise(F.lit(0.0)).alias("std_error"),
+    # One row per group, read twice below (the error check and the result),
+    # so it is kept rather than recomputed from the flights.
+    est = keep(
+        stats.select(
+            group,
+            "n",
+            F.when(F.col("n") >= min_rows, F.col("sample_mean")).otherwise(F.col("small_mean")).alias("est_mean"),
+            F.when(F.col("n") >= min_rows, se).otherwise(F.lit(0.0)).alias("std_error"),
+        )
     )
     unsure = est.where(F.col("std_error").isNull() | (F.col("std_error") > max_error))
     if unsure.isEmpty():
