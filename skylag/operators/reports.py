@@ -25,9 +25,13 @@ ORIGIN = "OriginAirportID"
 BROADCAST_AIRPORTS_MAX = 100_000
 
 
-def distinct_rows(flights: DataFrame) -> DataFrame:
-    """The flights with exactly repeated rows counted once."""
-    return flights.dropDuplicates()
+def distinct_rows(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
+    """The flights with exactly repeated rows counted once.
+
+    Callers that removed repeats already (see :mod:`skylag.plans.report_suite`)
+    pass ``already_distinct`` and skip the shuffle.
+    """
+    return flights if already_distinct else flights.dropDuplicates()
 
 
 def _mean(c: str) -> F.Column:
@@ -50,11 +54,11 @@ def with_airports(df: DataFrame, airports: DataFrame, key: str, cols: list[str])
     return df.join(side, key, "left")
 
 
-def delay_summary_by_carrier(flights: DataFrame) -> DataFrame:
+def delay_summary_by_carrier(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Flights, cancellations, mean delays and share of arrivals 15+ minutes late, per carrier."""
     late = F.count_if(F.col(ARR_LABEL) >= 15)
     arr_rows = F.count(ARR_LABEL)
-    return distinct_rows(flights).groupBy(CARRIER).agg(
+    return distinct_rows(flights, already_distinct).groupBy(CARRIER).agg(
         _rows().alias("flights"),
         F.count_if(F.col(DEP_LABEL).isNull()).alias("cancelled"),
         _mean(DEP_LABEL).alias("mean_dep_delay"),
@@ -64,9 +68,9 @@ def delay_summary_by_carrier(flights: DataFrame) -> DataFrame:
     )
 
 
-def origin_airport_delay_report(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def origin_airport_delay_report(flights: DataFrame, airports: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Departure punctuality per origin airport, with the airport's city and name."""
-    per_origin = distinct_rows(flights).groupBy(ORIGIN).agg(
+    per_origin = distinct_rows(flights, already_distinct).groupBy(ORIGIN).agg(
         _rows().alias("departures"),
         _mean(DEP_LABEL).alias("mean_dep_delay"),
         F.max(DEP_LABEL).alias("max_dep_delay"),
@@ -78,9 +82,9 @@ def origin_airport_delay_report(flights: DataFrame, airports: DataFrame) -> Data
     )
 
 
-def route_delay_summary(flights: DataFrame) -> DataFrame:
+def route_delay_summary(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Volume, mean delays and number of carriers of every directed route."""
-    per_carrier = distinct_rows(flights).groupBy(ORIGIN, DEST, CARRIER).agg(
+    per_carrier = distinct_rows(flights, already_distinct).groupBy(ORIGIN, DEST, CARRIER).agg(
         _rows().alias("n"),
         F.sum(DEP_LABEL).alias("sd"),
         F.count(DEP_LABEL).alias("nd"),
@@ -95,18 +99,18 @@ def route_delay_summary(flights: DataFrame) -> DataFrame:
     )
 
 
-def weekday_delay_profile(flights: DataFrame) -> DataFrame:
+def weekday_delay_profile(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Flights and mean delays per day of week."""
-    return distinct_rows(flights).groupBy("DayOfWeek").agg(
+    return distinct_rows(flights, already_distinct).groupBy("DayOfWeek").agg(
         _rows().alias("flights"),
         _mean(DEP_LABEL).alias("mean_dep_delay"),
         _mean(ARR_LABEL).alias("mean_arr_delay"),
     )
 
 
-def daily_delay_series(flights: DataFrame) -> DataFrame:
+def daily_delay_series(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Flights, cancellations and mean delays per flight date."""
-    return distinct_rows(flights).groupBy("FlightDate").agg(
+    return distinct_rows(flights, already_distinct).groupBy("FlightDate").agg(
         _rows().alias("flights"),
         F.count_if(F.col(DEP_LABEL).isNull()).alias("cancelled"),
         _mean(DEP_LABEL).alias("mean_dep_delay"),
@@ -114,13 +118,13 @@ def daily_delay_series(flights: DataFrame) -> DataFrame:
     )
 
 
-def rolling_7day_carrier_delay(flights: DataFrame) -> DataFrame:
+def rolling_7day_carrier_delay(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Each carrier's mean arrival delay over the trailing seven calendar days.
 
     Rows are first summed per carrier and day, so the window runs over at
     most one row per day of each carrier.
     """
-    daily = distinct_rows(flights).groupBy(CARRIER, "FlightDate").agg(
+    daily = distinct_rows(flights, already_distinct).groupBy(CARRIER, "FlightDate").agg(
         _rows().alias("n"), F.count(ARR_LABEL).alias("na"), F.sum(ARR_LABEL).alias("sa")
     )
     day = F.unix_date(F.col("FlightDate"))
@@ -135,10 +139,10 @@ def rolling_7day_carrier_delay(flights: DataFrame) -> DataFrame:
     )
 
 
-def monthly_carrier_rank(flights: DataFrame) -> DataFrame:
+def monthly_carrier_rank(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Carriers ranked by mean arrival delay within each month; least delayed is 1."""
     monthly = (
-        distinct_rows(flights)
+        distinct_rows(flights, already_distinct)
         .where(F.col(ARR_LABEL).isNotNull())
         .groupBy(month_start("FlightDate").alias("month_start"), CARRIER)
         .agg(_mean(ARR_LABEL).alias("mean_arr_delay"))
@@ -147,10 +151,10 @@ def monthly_carrier_rank(flights: DataFrame) -> DataFrame:
     return monthly.withColumn("carrier_rank", F.rank().over(by_month).cast("int"))
 
 
-def top_delayed_routes(flights: DataFrame, n: int = 20, min_rows: int = 100) -> DataFrame:
+def top_delayed_routes(flights: DataFrame, n: int = 20, min_rows: int = 100, already_distinct: bool = False) -> DataFrame:
     """The ``n`` routes with the highest mean arrival delay among routes with enough flights."""
     routes = (
-        distinct_rows(flights)
+        distinct_rows(flights, already_distinct)
         .where(F.col(ARR_LABEL).isNotNull())
         .groupBy(ORIGIN, DEST)
         .agg(_rows().alias("arr_rows"), _mean(ARR_LABEL).alias("mean_arr_delay"))
@@ -199,10 +203,10 @@ def value_percentiles(
     return ranked.groupBy(group).agg(*aggs)
 
 
-def delay_percentiles_by_carrier(flights: DataFrame) -> DataFrame:
+def delay_percentiles_by_carrier(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Exact median, 90th and 99th percentile of arrival delay per carrier."""
     pct = value_percentiles(
-        distinct_rows(flights), CARRIER, ARR_LABEL, {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+        distinct_rows(flights, already_distinct), CARRIER, ARR_LABEL, {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     )
     return pct.select(
         CARRIER,
@@ -213,18 +217,18 @@ def delay_percentiles_by_carrier(flights: DataFrame) -> DataFrame:
     )
 
 
-def delay_histogram_by_carrier(flights: DataFrame, width: int = 15) -> DataFrame:
+def delay_histogram_by_carrier(flights: DataFrame, width: int = 15, already_distinct: bool = False) -> DataFrame:
     """Arrival delays per carrier in buckets of ``width`` minutes."""
     bucket = (F.floor(F.col(ARR_LABEL) / width) * width).cast("int")
     return (
-        distinct_rows(flights)
+        distinct_rows(flights, already_distinct)
         .where(F.col(ARR_LABEL).isNotNull())
         .groupBy(CARRIER, bucket.alias("bucket_start"))
         .agg(_rows().alias("flights"))
     )
 
 
-def dep_arr_correlation_by_carrier(flights: DataFrame) -> DataFrame:
+def dep_arr_correlation_by_carrier(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Pearson correlation and least-squares slope of arrival on departure delay, per carrier.
 
     Delays are whole minutes, so the sums behind both statistics are exact
@@ -237,7 +241,7 @@ def dep_arr_correlation_by_carrier(flights: DataFrame) -> DataFrame:
     wide = "decimal(38,0)"
     x = F.when(both, F.col(DEP_LABEL)).cast(wide)
     y = F.when(both, F.col(ARR_LABEL)).cast(wide)
-    sums = distinct_rows(flights).groupBy(CARRIER).agg(
+    sums = distinct_rows(flights, already_distinct).groupBy(CARRIER).agg(
         F.count_if(both).alias("pairs"),
         F.sum(x).alias("sx"),
         F.sum(y).alias("sy"),
@@ -258,11 +262,11 @@ def dep_arr_correlation_by_carrier(flights: DataFrame) -> DataFrame:
     )
 
 
-def carrier_weekday_pivot(flights: DataFrame) -> DataFrame:
+def carrier_weekday_pivot(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Mean arrival delay per carrier, one column per weekday d1 (Monday) .. d7."""
     days = list(range(1, 8))
     pivoted = (
-        distinct_rows(flights)
+        distinct_rows(flights, already_distinct)
         .where(F.col("DayOfWeek").between(1, 7))
         .groupBy(CARRIER)
         .pivot("DayOfWeek", days)
@@ -271,14 +275,14 @@ def carrier_weekday_pivot(flights: DataFrame) -> DataFrame:
     return pivoted.select(CARRIER, *[F.col(str(d)).cast("double").alias(f"d{d}") for d in days])
 
 
-def carrier_month_rollup(flights: DataFrame) -> DataFrame:
+def carrier_month_rollup(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Flights and mean arrival delay by carrier and month, with subtotals and a total.
 
     ``level`` is 0 for a carrier and month, 1 for a carrier over all months and
     2 for the grand total.
     """
     rolled = (
-        distinct_rows(flights)
+        distinct_rows(flights, already_distinct)
         .withColumn("month_start", month_start("FlightDate"))
         .rollup(CARRIER, "month_start")
         .agg(
@@ -293,9 +297,9 @@ def carrier_month_rollup(flights: DataFrame) -> DataFrame:
     )
 
 
-def airport_traffic_by_month(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def airport_traffic_by_month(flights: DataFrame, airports: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Departures and arrivals per airport and month, with the airport name."""
-    rows = distinct_rows(flights).withColumn("month_start", month_start("FlightDate"))
+    rows = distinct_rows(flights, already_distinct).withColumn("month_start", month_start("FlightDate"))
     ends = rows.select(
         F.explode(
             F.array(
@@ -314,7 +318,7 @@ def airport_traffic_by_month(flights: DataFrame, airports: DataFrame) -> DataFra
     return named.select("airport_id", "month_start", "name", "departures", "arrivals")
 
 
-def carrier_delay_drift(flights: DataFrame, months: int = 3) -> DataFrame:
+def carrier_delay_drift(flights: DataFrame, months: int = 3, already_distinct: bool = False) -> DataFrame:
     """Each carrier's monthly mean arrival delay beside its mean over the previous months.
 
     ``trailing_mean`` weighs the ``months`` calendar months before the month by
@@ -323,7 +327,7 @@ def carrier_delay_drift(flights: DataFrame, months: int = 3) -> DataFrame:
     the window runs over one row per month of each carrier.
     """
     monthly = (
-        distinct_rows(flights)
+        distinct_rows(flights, already_distinct)
         .where(F.col(ARR_LABEL).isNotNull())
         .groupBy(CARRIER, month_start("FlightDate").alias("month_start"))
         .agg(_rows().alias("arr_rows"), F.sum(ARR_LABEL).alias("arr_sum"))

@@ -69,3 +69,20 @@ def test_delay_job_from_csv_feeds_equals_parquet(spark, small_dir, tmp_path):
     a = run_delay_job(raw, curated).predictions
     b = run_delay_job(raw_csv, curated_csv).predictions
     assert a.count() == b.count() and a.exceptAll(b).isEmpty()
+
+
+def test_report_suite_equals_the_single_reports(spark, small_dir, tmp_path):
+    from skylag.operators import reports
+    from skylag.plans.report_suite import REPORTS, build_report, publish_reports
+    from skylag.sources.feeds import read_airports, read_flights
+
+    flights, airports = read_flights(spark, small_dir), read_airports(spark, small_dir)
+    root = str(tmp_path / "reports")
+    path = publish_reports(spark, flights, airports, root)
+    assert latest_version(spark, root) == path.rsplit("/", 1)[1]
+    for name in REPORTS:
+        alone = build_report(name, flights, airports)
+        suite = spark.read.parquet(f"{path}/{name}").select(*alone.columns)
+        assert suite.count() == alone.count(), name
+        assert suite.exceptAll(alone).isEmpty(), name
+    assert reports.distinct_rows(flights).count() > 0
