@@ -22,7 +22,9 @@ from skylag.functions.columns import month_start
 from skylag.plans.delay_job import DelayJobRun, DelayModels, run_delay_job
 from skylag.sources.feeds import FLIGHTS_SCHEMA
 from skylag.sources.sinks import (
+    VERSIONS,
     latest_version_path,
+    published_versions,
     mark_published,
     new_version_id,
     read_csv,
@@ -127,6 +129,23 @@ def published_models(spark: SparkSession, out_root: str) -> DelayModels:
     return DelayModels.load(f"{latest_version_path(spark, out_root)}/model")
 
 
+def refresh_history(spark: SparkSession, out_root: str) -> DataFrame:
+    """Run metrics of every published refresh under ``out_root``, with its version.
+
+    All versions' metrics are read in one pass through a path pattern; versions
+    without a publication marker (runs that stopped) are left out.
+    """
+    published = published_versions(spark, out_root)
+    if not published:
+        return spark.createDataFrame([], T.StructType([T.StructField("version", T.StringType()), *METRICS_SCHEMA.fields]))
+    # One row per published version: the publication markers themselves.
+    markers = spark.createDataFrame([(v,) for v in published], "version string")
+    metrics = spark.read.schema(METRICS_SCHEMA).json(f"{out_root.rstrip('/')}/{VERSIONS}/*/metrics")
+    version = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -3)
+    tagged = metrics.select(version.alias("version"), *METRICS_SCHEMA.fieldNames())
+    return tagged.join(F.broadcast(markers), "version")
+
+
 def score_flights(models: DelayModels, flights: DataFrame, direction: str = "above") -> DataFrame:
     """Score flights with stored models and flag them against the batch mean.
 
@@ -175,6 +194,7 @@ __all__ = [
     "published_metrics",
     "published_models",
     "published_predictions",
+    "refresh_history",
     "refresh_predictions",
     "run_metrics",
     "score_flights",

@@ -77,12 +77,17 @@ def mark_published(spark: SparkSession, root: str, version: str) -> None:
     stream.close()
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest published version under ``root``; None when nothing is published."""
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """Every published version under ``root``, oldest first."""
     fs, markers = hadoop_fs(spark, f"{root.rstrip('/')}/{PUBLISHED}")
     if not fs.exists(markers):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(markers))
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(markers))
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest published version under ``root``; None when nothing is published."""
+    names = published_versions(spark, root)
     return names[-1] if names else None
 
 

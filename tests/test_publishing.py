@@ -86,3 +86,21 @@ def test_report_suite_equals_the_single_reports(spark, small_dir, tmp_path):
         assert suite.count() == alone.count(), name
         assert suite.exceptAll(alone).isEmpty(), name
     assert reports.distinct_rows(flights).count() > 0
+
+
+def test_refresh_history_lists_published_runs_only(spark, small_dir, tmp_path):
+    from skylag.plans.refresh import refresh_history, refresh_predictions
+    from skylag.sources.feeds import read_flights, read_raw_feed
+
+    raw, curated = read_raw_feed(spark, small_dir), read_flights(spark, small_dir)
+    root = str(tmp_path / "refresh")
+    assert refresh_history(spark, root).count() == 0
+    first = refresh_predictions(spark, raw, curated, root)
+    second = refresh_predictions(spark, raw, curated, root)
+    # A stopped run: metrics written, never published.
+    spark.createDataFrame([], second.metrics.schema).write.json(f"{version_path(root, new_version_id())}/metrics")
+    history = refresh_history(spark, root).collect()
+    assert sorted(r.version for r in history) == sorted([first.version, second.version])
+    rows = {r.version: r for r in history}
+    assert rows[first.version].clean_rows == rows[second.version].clean_rows > 0
+    assert rows[first.version].rmse_dep == rows[second.version].rmse_dep
