@@ -1,4 +1,7 @@
-"""Operators on small inputs built in the test, odd rows included."""
+"""Operators on small inputs built in the test, odd rows included.
+
+Every flight row in this module is made up for the test.
+"""
 
 from __future__ import annotations
 
@@ -191,3 +194,25 @@ def test_salted_arrival_join_equals_the_plain_join(spark):
     salted = join_on_arrival(left, right, max_pairs=100)
     assert salted.count() == 60 * 60 + 9 + 1
     assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
+
+
+def test_a_label_among_the_features_is_copied(spark):
+    from skylag.operators.modeling import fit_linear_model
+
+    rows = [(float(x), float((x * 7) % 11)) for x in range(12)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    model = fit_linear_model(df, ["x", "y"], "y")
+    assert list(model.coefficients) == pytest.approx([0.0, 1.0], abs=1e-9)
+    assert model.intercept == pytest.approx(0.0, abs=1e-9)
+    assert model.summary.rootMeanSquaredError == pytest.approx(0.0, abs=1e-9)
+
+
+def test_fitting_rejects_missing_feature_values(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from skylag.operators.modeling import fit_linear_model
+
+    df = spark.createDataFrame([(1.0, 2.0), (None, 3.0), (2.0, 5.0)], "x double, y double")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        fit_linear_model(df, ["x"], "y")
