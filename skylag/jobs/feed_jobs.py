@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylag.operators import audits, cleaning
 from skylag.operators.upsert import merge_latest, read_flight_table
-from skylag.operators.validation import load_feed
+from skylag.operators.validation import load_feed, validate_feed
 from skylag.session import scratch_path
 from skylag.sources.feeds import (
     FLIGHTS_SCHEMA,
@@ -46,9 +46,9 @@ def quarantine_invalid_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated feed merged into a flight table where the latest delivery wins."""
-    valid, _ = _load(spark, data_dir)
+    valid, _ = validate_feed(read_raw_feed(spark, data_dir), read_airports(spark, data_dir))
     table = scratch_path(spark, "latest-flights")
-    merge_latest(spark, spark.read.schema(TYPED_FEED_SCHEMA).parquet(valid), table)
+    merge_latest(spark, valid, table)
     return read_flight_table(spark, table)
 
 

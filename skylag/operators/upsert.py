@@ -52,8 +52,12 @@ def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_partitioned(df: DataFrame, path: str) -> None:
+    # The rebalance hint lets adaptive execution size the writing tasks per
+    # month: small months are coalesced into few files, a large month is split
+    # into many, instead of every task writing a file for every month.
     (
         df.withColumn(PARTITION, month_start("FlightDate"))
+        .hint("rebalance", PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
