@@ -159,7 +159,7 @@ def prepare_clean(
     """
     clean = _clean_with_split(raw, curated, settings)
     if lineage == "checkpoint":
-        return write_and_reread(clean, "clean-flights")[0]
+        return write_and_reread(clean, "clean-flights", partition_by="split")[0]
     return keep(clean)
 
 
@@ -208,7 +208,9 @@ def run_delay_job(
     """
     written = None
     if lineage == "checkpoint":
-        clean, written = write_and_reread(_clean_with_split(raw, curated, settings), "clean-flights")
+        clean, written = write_and_reread(
+            _clean_with_split(raw, curated, settings), "clean-flights", partition_by="split"
+        )
     else:
         clean = prepare_clean(raw, curated, lineage, settings)
     try:

@@ -48,12 +48,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/skylag/{name}-{uuid.uuid4().hex}"
 
 
-def write_and_reread(df: DataFrame, name: str = "table") -> tuple[DataFrame, str]:
-    """Write ``df`` as Parquet in a new folder under the checkpoint root; return the reread table and the folder."""
+def write_and_reread(
+    df: DataFrame, name: str = "table", partition_by: str | None = None
+) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet in a new folder under the checkpoint root; return the reread table and the folder.
+
+    With ``partition_by`` (a column with few values, placed last in ``df``)
+    readers that filter on that column read only the matching folders.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), path
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns), path
 
 
 def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
