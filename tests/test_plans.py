@@ -59,3 +59,21 @@ def test_report_scans_read_only_the_columns_they_use(spark, small_dir):
     summary = plan(audits.late_load_report(read_raw_feed(spark, small_dir)))
     read_schema = summary.split("ReadSchema: ")[1].split("\n")[0]
     assert read_schema == "struct<FlightDate:date,LoadedAt:timestamp>"
+
+
+def test_merge_reads_only_the_months_a_batch_touches(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from skylag.functions.columns import month_start
+    from skylag.operators import upsert
+    from skylag.operators.validation import validate_feed
+
+    valid, _ = validate_feed(read_raw_feed(spark, small_dir), read_airports(spark, small_dir))
+    path = str(tmp_path / "table")
+    upsert.merge_latest(spark, valid, path)
+    batch = valid.where(F.col("FlightDate") < "2024-02-15")
+    months = batch.select(month_start("FlightDate").alias(upsert.PARTITION)).distinct()
+    existing = spark.read.schema(upsert.STORED_SCHEMA).parquet(path)
+    touched = existing.join(months, upsert.PARTITION, "left_semi")
+    assert "dynamicpruning" in plan(touched)
+    assert touched.select(upsert.PARTITION).distinct().count() == 2
