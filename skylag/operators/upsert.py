@@ -42,6 +42,7 @@ def latest_per_flight(rows: DataFrame, key=FLIGHT_KEY, order: str = "LoadedAt")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when something has been written at ``path``."""
     fs, hpath = hadoop_fs(spark, path)
     return fs.exists(hpath)
 

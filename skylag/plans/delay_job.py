@@ -97,6 +97,7 @@ class DelayModels:
         )
 
     def pipeline_model(self) -> PipelineModel:
+        """The dictionary and both models as one ``PipelineModel``."""
         return delay_pipeline_model(self.indexer, self.dep, self.arr, self.features)
 
     def save(self, path: str) -> None:
@@ -105,6 +106,7 @@ class DelayModels:
 
     @classmethod
     def load(cls, path: str) -> "DelayModels":
+        """Models saved by :meth:`save`."""
         indexer, features, dep, arr = unpack_pipeline_model(PipelineModel.load(path))
         return cls(indexer, dep, arr, tuple(features))
 
@@ -123,9 +125,11 @@ class DelayJobRun:
     written: str | None = None
 
     def train(self) -> DataFrame:
+        """The clean rows the models learned from."""
         return self.split.where(F.col("split") == "train")
 
     def test(self) -> DataFrame:
+        """The held-out clean rows."""
         return self.split.where(F.col("split") == "test")
 
     def release(self) -> None:

@@ -67,6 +67,7 @@ def new_version_id() -> str:
 
 
 def version_path(root: str, version: str) -> str:
+    """The folder of one version under a publishing root."""
     return f"{root.rstrip('/')}/{VERSIONS}/{version}"
 
 
