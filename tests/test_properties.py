@@ -53,3 +53,37 @@ def test_split_parts_are_disjoint_and_cover_the_clean_rows(spark, small_dir):
     again = add_split(clean.select(*clean.columns[:9]))
     assert again.select("bucket").exceptAll(clean.select("bucket")).isEmpty()
     assert clean.where(F.col("bucket").isNull() | ~F.col("bucket").between(0, 99)).isEmpty()
+
+
+FLIGHT_ROW = st.tuples(
+    st.integers(1, 3),  # DayofMonth
+    st.sampled_from(["AA", "BB"]),  # Carrier
+    st.integers(1, 2),  # FlightNum
+    st.one_of(st.none(), st.integers(-5, 5)),  # DepDelay
+    st.integers(0, 3),  # load hour: ties are likely
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(FLIGHT_ROW, min_size=1, max_size=40))
+def test_latest_delivery_is_one_whole_row_with_the_greatest_load_time(spark, rows):
+    import datetime as dt
+
+    from skylag.operators.upsert import latest_per_flight
+    from skylag.sources.feeds import TYPED_FEED_SCHEMA
+
+    # Made-up deliveries of a handful of flights, with repeated and tied load times.
+    day = dt.date(2024, 1, 1)
+    data = [
+        (d, 1, c, n, 10, 20, dep, 0, day, dt.datetime(2024, 1, 2, h)) for d, c, n, dep, h in rows
+    ]
+    df = spark.createDataFrame(data, TYPED_FEED_SCHEMA)
+    got = {(r.Carrier, r.FlightNum): r for r in latest_per_flight(df).collect()}
+    keys = {(c, n) for _, c, n, _, _ in rows}
+    assert got.keys() == keys
+    for key, r in got.items():
+        mine = [x for x in data if (x[2], x[3]) == key]
+        latest = max(x[9] for x in mine)
+        # The picked row is one of the delivered rows at the latest load time.
+        assert r.LoadedAt == latest
+        assert tuple(r) in {x for x in mine if x[9] == latest}
