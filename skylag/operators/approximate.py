@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skylag.config import ARR_LABEL, CARRIER
 from skylag.functions.columns import trimmed_carrier
-from skylag.session import keep
+from skylag.session import bounded_broadcast, keep
 
 # Relative standard deviations of the distinct-count sketches.  A sketch's
 # size grows as 1 / rsd², and every map task ships one sketch per group, so
@@ -37,10 +37,11 @@ def approx_distinct_routes_by_carrier(flights: DataFrame) -> DataFrame:
     only, so those counts carry no error at all.
     """
     route = F.struct("OriginAirportID", "DestAirportID")
-    est = flights.groupBy(CARRIER).agg(F.approx_count_distinct(route, CARRIER_RSD).alias("est"))
+    # One row per carrier, read by the size check, the recount and the result.
+    est = keep(flights.groupBy(CARRIER).agg(F.approx_count_distinct(route, CARRIER_RSD).alias("est")))
     small = est.where(F.col("est") < EXACT_BELOW).select(CARRIER)
     exact = (
-        flights.join(F.broadcast(small), CARRIER, "left_semi")
+        flights.join(bounded_broadcast(small), CARRIER, "left_semi")
         .groupBy(CARRIER, "OriginAirportID", "DestAirportID")
         .agg(F.lit(1).alias("_one"))
         .groupBy(CARRIER)
@@ -114,12 +115,13 @@ def sampled_mean_by_group(
     ``max_error``, get the exact mean and a standard error of 0.
     """
     present = df.where(F.col(value).isNotNull())
-    sizes = present.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    # One row per group, kept so that its size check does not recompute it.
+    sizes = keep(present.groupBy(group).agg(F.count(F.lit(1)).alias("n")))
     # One row per group; groups are carriers, a short list.
     rate = F.least(F.lit(1.0), F.lit(float(target_sample)) / F.col("n"))
     draw = F.rand(seed) if seed is not None else F.rand()
     big = F.col("n") >= min_rows
-    sized = present.join(F.broadcast(sizes), group).withColumn("_picked", big & (draw < rate))
+    sized = present.join(bounded_broadcast(sizes), group).withColumn("_picked", big & (draw < rate))
     picked = F.col("_picked")
     x = F.col(value).cast("double")
     stats = sized.groupBy(group).agg(
@@ -143,7 +145,7 @@ def sampled_mean_by_group(
     unsure = est.where(F.col("std_error").isNull() | (F.col("std_error") > max_error))
     if unsure.isEmpty():
         return est.select(group, "est_mean", "std_error")
-    exact = present.join(F.broadcast(unsure.select(group)), group, "left_semi").groupBy(group).agg(
+    exact = present.join(bounded_broadcast(unsure.select(group)), group, "left_semi").groupBy(group).agg(
         F.avg(x).alias("exact_mean")
     )
     return est.join(exact, group, "left").select(

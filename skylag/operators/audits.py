@@ -22,6 +22,7 @@ from skylag.functions.columns import (
     trimmed_carrier,
 )
 from skylag.operators.reports import BROADCAST_AIRPORTS_MAX
+from skylag.session import bounded_broadcast
 
 # A flight in the raw feed: carrier trimmed and upper-cased.
 RAW_KEY = ("FlightDate", "Carrier", "FlightNum", "OriginAirportID")
@@ -129,9 +130,9 @@ def unknown_airport_rows(raw: DataFrame, airports: DataFrame) -> DataFrame:
             )
         ).alias("e")
     ).select("e.*")
-    known = airports.select("airport_id").where(F.col("airport_id").isNotNull())
-    if airports.count() <= BROADCAST_AIRPORTS_MAX:
-        known = F.broadcast(known)
+    known = bounded_broadcast(
+        airports.select("airport_id").where(F.col("airport_id").isNotNull()), BROADCAST_AIRPORTS_MAX
+    )
     unknown = ends.where(F.col("airport_id").isNotNull()).join(known, "airport_id", "left_anti")
     return unknown.groupBy("airport_id").agg(
         F.sum("o").cast("bigint").alias("as_origin"), F.sum("d").cast("bigint").alias("as_destination")

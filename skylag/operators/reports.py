@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skylag.config import ARR_LABEL, CARRIER, DEP_LABEL
 from skylag.functions.columns import month_start
+from skylag.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
 DEST = "DestAirportID"
 ORIGIN = "OriginAirportID"
@@ -22,7 +23,7 @@ ORIGIN = "OriginAirportID"
 # Upper bound on rows of the airport table sent whole to every task.  The table
 # is a fixed reference list (a few hundred airports); larger input falls back
 # to a shuffled join.
-BROADCAST_AIRPORTS_MAX = 100_000
+BROADCAST_AIRPORTS_MAX = BROADCAST_MAX_ROWS
 
 
 def distinct_rows(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
@@ -48,9 +49,7 @@ def with_airports(df: DataFrame, airports: DataFrame, key: str, cols: list[str])
     The airport table is broadcast when its row count is within
     :data:`BROADCAST_AIRPORTS_MAX`; otherwise the join shuffles.
     """
-    side = airports.select(F.col("airport_id").alias(key), *cols)
-    if airports.count() <= BROADCAST_AIRPORTS_MAX:
-        side = F.broadcast(side)
+    side = bounded_broadcast(airports.select(F.col("airport_id").alias(key), *cols), BROADCAST_AIRPORTS_MAX)
     return df.join(side, key, "left")
 
 

@@ -28,6 +28,7 @@ from skylag.functions.columns import (
     trimmed_carrier,
 )
 from skylag.operators.reports import BROADCAST_AIRPORTS_MAX
+from skylag.session import bounded_broadcast
 from skylag.sources.feeds import spread
 
 RULES = ("flight_number", "carrier", "day_fields", "airport", "delay")
@@ -40,9 +41,7 @@ def _known(airports: DataFrame, key: str, flag: str) -> DataFrame:
         .distinct()
         .withColumn(flag, F.lit(True))
     )
-    if airports.count() <= BROADCAST_AIRPORTS_MAX:
-        side = F.broadcast(side)
-    return side
+    return bounded_broadcast(side, BROADCAST_AIRPORTS_MAX)
 
 
 def _true(c: Column) -> Column:

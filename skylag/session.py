@@ -13,6 +13,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -97,6 +98,19 @@ def keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# Upper bound on the rows of a join side sent whole to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count is checked first; a larger side is returned unmarked and the
+    join shuffles both sides instead.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path`` and the path object itself."""
     jvm = spark.sparkContext._jvm
