@@ -87,3 +87,21 @@ def test_latest_delivery_is_one_whole_row_with_the_greatest_load_time(spark, row
         # The picked row is one of the delivered rows at the latest load time.
         assert r.LoadedAt == latest
         assert tuple(r) in {x for x in mine if x[9] == latest}
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.integers(-3, 3), min_size=1, max_size=80),
+    st.integers(1, 50),
+)
+def test_salted_arrival_join_equals_the_plain_join(spark, keys, max_pairs):
+    from skylag.plans.delay_job import join_on_arrival
+
+    rows = [(k, i, float(i)) for i, k in enumerate(keys)]
+    scored = spark.createDataFrame(rows, "ArrDelay int, FlightNum int, pred double")
+    left = scored.select("ArrDelay", "FlightNum", F.col("pred").alias("pred_dep"))
+    right = scored.select("ArrDelay", F.col("pred").alias("pred_arr"))
+    salted = join_on_arrival(left, right, max_pairs=max_pairs)
+    plain = left.join(right, "ArrDelay", "left")
+    assert salted.count() == sum(keys.count(k) ** 2 for k in set(keys))
+    assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
