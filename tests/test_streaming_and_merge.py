@@ -139,3 +139,23 @@ def test_merge_in_batches_equals_one_merge_and_is_idempotent(spark, small_dir, t
     assert a.count() == b.count() == latest_per_flight(valid).count()
     assert a.exceptAll(b).isEmpty()
     valid.unpersist()
+
+
+def test_time_based_jobs_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from skylag.jobs import feed_jobs, stream_jobs
+
+    def results():
+        hourly = stream_jobs.stream_hourly_loads_by_carrier(spark, small_dir).select(
+            F.unix_seconds("window_start").alias("start"), "carrier", "rows", "no_arrival"
+        )
+        daily = stream_jobs.stream_daily_counts_with_watermark(spark, small_dir)
+        lags = feed_jobs.late_load_report(spark, small_dir)
+        return [sorted(map(tuple, df.collect()), key=str) for df in (hourly, daily, lags)]
+
+    in_utc = results()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = results()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert in_utc == elsewhere
