@@ -97,7 +97,11 @@ class DelayModels:
         )
 
     def pipeline_model(self) -> PipelineModel:
-        """The dictionary and both models as one ``PipelineModel``."""
+        """The dictionary and both models as one ``PipelineModel``.
+
+        Its ``transform`` adds ``carrier_index``, ``features``, ``pred_dep`` and
+        ``pred_arr``, so the saved model can also be used without this package.
+        """
         return delay_pipeline_model(self.indexer, self.dep, self.arr, self.features)
 
     def save(self, path: str) -> None:
@@ -180,8 +184,8 @@ def fit_delay_models(
     rows = apply_carrier_index(indexer, train) if CARRIER_INDEX in features else train
     rows = keep(rows.select(*dict.fromkeys([*features, DEP_LABEL, ARR_LABEL])))
     try:
-        dep = fit_linear_model(rows, features, DEP_LABEL)
-        arr = fit_linear_model(rows, features, ARR_LABEL)
+        dep = fit_linear_model(rows, features, DEP_LABEL, prediction="pred_dep")
+        arr = fit_linear_model(rows, features, ARR_LABEL, prediction="pred_arr")
     finally:
         rows.unpersist()
     return DelayModels(indexer, dep, arr, features)

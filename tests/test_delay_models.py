@@ -181,3 +181,22 @@ def test_scheduled_scores_follow_the_stored_coefficients(spark, odd_dir):
     mean = total.mean()
     clear = (total - mean).abs() > 1e-6
     assert ((total[clear] > mean).astype(int) == scored.delay_flag[known][clear]).all()
+
+
+def test_saved_pipeline_scores_like_the_package(spark, small_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from skylag.sources.feeds import read_scheduled
+
+    run = run_delay_job(read_raw_feed(spark, small_dir), read_flights(spark, small_dir), CORRECTED)
+    path = str(tmp_path / "model")
+    run.models.save(path)
+    scheduled = read_scheduled(spark, small_dir)
+    labels = list(run.models.indexer.labelsArray[0])
+    known = scheduled.where(scheduled.Carrier.isin(labels))
+    plain = PipelineModel.load(path).transform(known).select("FlightNum", "pred_dep", "pred_arr").toPandas()
+    ours = run.models.score(known).select("FlightNum", "pred_dep", "pred_arr").toPandas()
+    assert len(plain) == len(ours) > 0
+    by = ["FlightNum", "pred_dep"]
+    plain, ours = plain.sort_values(by).reset_index(drop=True), ours.sort_values(by).reset_index(drop=True)
+    assert np.allclose(plain.pred_dep, ours.pred_dep) and np.allclose(plain.pred_arr, ours.pred_arr)
