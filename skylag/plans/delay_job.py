@@ -36,7 +36,6 @@ from skylag.operators.cleaning import clean_flights, typed_flight_rows
 from skylag.operators.modeling import (
     EmptyInputError,
     add_split,
-    random_split,
     apply_carrier_index,
     coefficient_rows,
     delay_pipeline_model,
@@ -325,17 +324,15 @@ def run_as_written(raw: DataFrame, curated: DataFrame) -> DelayJobRun:
     return run_delay_job(raw, curated, AS_WRITTEN)
 
 
-def literal_job(raw: DataFrame, curated: DataFrame, test_share: float = 0.2) -> DataFrame:
-    """The job literally as shipped, with its unseeded random 80/20 split.
+def literal_job(raw: DataFrame, curated: DataFrame, weights: tuple[float, float] = (0.8, 0.2)) -> DataFrame:
+    """The job literally as shipped, with its unseeded ``randomSplit``.
 
     Labels are among the features, the carrier index is unused, predictions
     are joined on ``ArrDelay`` and the flag is 1 below the mean.  Every run
     draws a different split, so its rows are not repeatable.
     """
-    clean = prepare_clean(raw, curated)
-    split = random_split(clean, test_share)
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test").select(*FLIGHT_COLUMNS)
+    clean = prepare_clean(raw, curated).select(*FLIGHT_COLUMNS)
+    train, test = clean.randomSplit(list(weights))
     test = keep(test)
     if train.isEmpty() or test.isEmpty():
         raise EmptyInputError("the random split left an empty training or test set")
