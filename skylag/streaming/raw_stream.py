@@ -204,9 +204,10 @@ def daily_counts_with_watermark(
 ) -> StreamingQuery:
     """Records per flight date, each day closed once the watermark passes it.
 
-    The event time is the flight date.  A day is emitted once no record of a
-    flight date ``allowed_lateness`` older than the newest seen is expected;
-    records arriving after their day closed are dropped.
+    The event time is the flight date.  A day closes (and is emitted) at the
+    end of the micro-batch that moves the watermark, the newest flight date
+    seen minus ``allowed_lateness``, past it; records for a closed day that
+    arrive in later batches are dropped.
     """
     # Midnight UTC of the flight date, whatever the session time zone, so that
     # one-day windows (aligned to UTC) hold exactly one flight date each.

@@ -159,3 +159,32 @@ def test_time_based_jobs_do_not_depend_on_the_session_time_zone(spark, small_dir
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert in_utc == elsewhere
+
+
+def test_watermark_closes_days_and_drops_later_records(spark, tmp_path):
+    import datetime as dt
+
+    from skylag.sources.feeds import RAW_FEED_SCHEMA
+
+    # Made-up records landing in three files.  The first covers ten days; the
+    # second brings one more record for day 1 in the batch that moves the
+    # watermark to day 7 (a batch filters late records against the previous
+    # watermark, so this one still counts, and day 1 closes when the batch
+    # ends); the third brings a record for day 1 after it closed: dropped.
+    def row(day):
+        d = dt.date(2024, 1, day)
+        return (day, 1, "AB", 1, 1, 2, "1", "1", d, dt.datetime(2024, 1, day, 12))
+
+    folder = tmp_path / "landing"
+    files = [[row(d) for d in range(1, 11)], [row(1), row(10)], [row(1), row(10)]]
+    for name, rows in zip("abc", files):
+        spark.createDataFrame(rows, RAW_FEED_SCHEMA).coalesce(1).write.parquet(str(folder / name))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = raw_stream.raw_feed_stream(spark, str(folder / "*"), files_per_batch=1)
+    query = raw_stream.daily_counts_with_watermark(stream, out, ck, allowed_lateness="3 days")
+    got = {r.FlightDate.day: r.flights for r in spark.read.parquet(out).collect()}
+    assert got == {1: 2, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1}
+    dropped = sum(
+        op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p.get("stateOperators", [])
+    )
+    assert dropped == 1
