@@ -77,3 +77,16 @@ def test_merge_reads_only_the_months_a_batch_touches(spark, small_dir, tmp_path)
     touched = existing.join(months, upsert.PARTITION, "left_semi")
     assert "dynamicpruning" in plan(touched)
     assert touched.select(upsert.PARTITION).distinct().count() == 2
+
+
+def test_scoring_reads_only_test_rows_without_a_shuffle(spark, small_dir):
+    from skylag.plans.delay_job import run_delay_job
+
+    run = run_delay_job(read_raw_feed(spark, small_dir), read_flights(spark, small_dir), lineage="checkpoint")
+    try:
+        text = plan(run.predictions)
+        assert "Exchange" not in text
+        assert "PartitionFilters: [isnotnull(split" in text and "= test)" in text
+        assert not any(node in text for node in PYTHON_NODES)
+    finally:
+        run.release()
