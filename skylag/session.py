@@ -50,7 +50,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def write_and_reread(
-    df: DataFrame, name: str = "table", partition_by: str | None = None
+    df: DataFrame, name: str = "table", partition_by: str | None = None, compression: str | None = None
 ) -> tuple[DataFrame, str]:
     """Write ``df`` as Parquet in a new folder under the checkpoint root; return the reread table and the folder.
 
@@ -59,7 +59,7 @@ def write_and_reread(
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    writer = df.write
+    writer = df.write.option("compression", compression) if compression else df.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
