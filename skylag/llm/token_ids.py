@@ -9,6 +9,7 @@ Python worker and whole documents are assembled from the cached ids.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,7 +51,7 @@ class WordEncoder(dict):
             ids = [token.id for token in self._model.tokenize(word.lower())]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= _CACHED_WORD_CHARS:
             self[word] = packed
         return packed
@@ -68,7 +69,9 @@ class WordEncoder(dict):
         coded = pc.dictionary_encode(words.flatten())
         if isinstance(coded, pa.ChunkedArray):
             coded = coded.combine_chunks()
-        parts = [self[w] for w in coded.dictionary.to_pylist()]
+        # One join and split makes Python strings much faster than one conversion per word.
+        distinct = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
+        parts = [self[w] for w in pc.binary_join(distinct, " ")[0].as_py().split(" ")]
         part_ids = np.frombuffer(b"".join(parts), "<u4")
         part_len = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         part_start = np.cumsum(part_len) - part_len
