@@ -114,7 +114,8 @@ def _compare_words(prints, first, lanes, group_start, meets, radius) -> Iterator
     lane = np.arange(64)
     index = np.minimum(first[:, None] + lane, len(prints) - 1)
     bits = np.unpackbits(prints[index].view(np.uint8).reshape(len(first), 64, 8), axis=2, bitorder="little")
-    planes = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view("<u8")[:, :, 0]
+    planes = np.packbits(np.ascontiguousarray(bits.transpose(2, 0, 1)), axis=2, bitorder="little")
+    planes = planes.view("<u8")[:, :, 0]
     unused = np.packbits(lane >= lanes[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
     word = np.repeat(np.arange(len(first)), meets)
     query = np.arange(len(word)) - np.repeat(np.cumsum(meets) - meets, meets) + group_start[word]
