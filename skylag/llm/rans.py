@@ -21,7 +21,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,19 +125,22 @@ def decode_block(payload: bytes, table: Table, first: int = 0, last: int | None
 
 
 def count_ids(tokens: DataFrame) -> np.ndarray:
-    """How often every id occurs in the ``ids`` of all rows; the vocabulary bounds the result."""
+    """How often every id occurs, summed over the counts of all batches; the vocabulary bounds the result."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            for row in batch.column("ids"):
-                found = np.bincount(np.frombuffer(row.as_buffer(), "<u4"), minlength=len(counts))
-                found[: len(counts)] += counts
-                counts = found
-        ids = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
-
-    rows = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+            for row in batch.column("counts"):
+                ids, n = np.frombuffer(row.as_buffer(), "<u4").reshape(2, -1)
+                counts = np.zeros(max(len(total), int(ids.max(initial=0)) + 1), np.int64)
+                counts[ids] = n
+                counts[: len(total)] += total
+                total = counts
+        ids = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
+
+    stored = tokens.select("counts").filter("counts IS NOT NULL")
+    rows = stored.mapInArrow(unpack, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids, n = (rows.column(c).to_numpy() for c in ("id", "n"))
     counts = np.zeros(int(ids.max(initial=-1)) + 1, np.int64)
     counts[ids] = n
@@ -148,8 +150,10 @@ def count_ids(tokens: DataFrame) -> np.ndarray:
 def tokens_in_id_order(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Token ids of every row of ``docs`` in ascending ``doc_id`` order, as a stored table.
 
-    ``part`` numbers ascending ranges of ids and ``before`` counts the ids of the
-    part's earlier documents.  A null text has the end id alone; a null doc_id sorts first.
+    ``part`` numbers ascending ranges of ids, ``length`` counts the document's
+    ids and ``before`` those of the part's earlier documents.  The first row of
+    every batch also holds the batch's id counts (``counts``: distinct ids, then
+    their numbers, as uint32), so frequencies need no second look at all ids.  A null text has the end id alone; a null doc_id sorts first.
     """
     path = vocabulary or default_vocabulary()
 
@@ -159,12 +163,23 @@ def tokens_in_id_order(docs: DataFrame, vocabulary: str | None = None) -> DataFr
             ids, lengths = words.documents(batch.column("text"))
             before = total + np.cumsum(lengths) - lengths
             total += len(ids)
-            columns = [pa.array(np.full(len(batch), part)), pa.array(before), batch.column("doc_id")]
-            yield pa.RecordBatch.from_arrays([*columns, binary_rows(ids, lengths)], ["part", "before", "doc_id", "ids"])
+            counts = np.bincount(ids)
+            distinct = np.flatnonzero(counts)
+            packed = np.concatenate([distinct, counts[distinct]]).astype("<u4").tobytes()
+            columns = {
+                "part": pa.array(np.full(len(batch), part)),
+                "before": pa.array(before),
+                "length": pa.array(lengths),
+                "doc_id": batch.column("doc_id"),
+                "ids": binary_rows(ids, lengths),
+                "counts": pa.array([packed] + [None] * (len(batch) - 1), pa.binary()),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    tokens = rows.mapInArrow(tokenize, "part long, before long, doc_id long, ids binary")
+    schema = "part long, before long, length long, doc_id long, ids binary, counts binary"
+    tokens = rows.mapInArrow(tokenize, schema)
     return write_and_reread(tokens, "tokens", compression="zstd")[0]
 
 
@@ -173,8 +188,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
     held: list[pa.RecordBatch] = []
     size, follows = 0, None
     for batch in small_batches(batches, "ids"):
-        part, before = (batch.column(c).to_numpy() for c in ("part", "before"))
-        length = pc.binary_length(batch.column("ids")).to_numpy(zero_copy_only=False) // 4
+        part, before, length = (batch.column(c).to_numpy() for c in ("part", "before", "length"))
         # A task may read pieces of several parts; a run never spans a gap.
         breaks = np.flatnonzero((part[1:] != part[:-1]) | (before[1:] != before[:-1] + length[:-1])) + 1
         for start, end in zip([0, *breaks.tolist()], [*breaks.tolist(), len(batch)]):
@@ -196,15 +210,14 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
     table = spark.createDataFrame(pa.table({"symbol": seen, "frequency": frequency[seen]}))
     table.coalesce(1).write.parquet(f"{path}/table")
     # One row per part: the ids of all earlier parts.
-    ends = F.max(F.col("before") + F.octet_length("ids") / 4).cast("long")
-    parts = sorted(tokens.groupBy("part").agg(ends.alias("n")).collect())
+    parts = sorted(tokens.groupBy("part").agg(F.sum("length").alias("n")).collect())
     first = dict(zip((p["part"] for p in parts), np.cumsum([0, *(p["n"] for p in parts)]).tolist()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coding = make_table(frequency)
         for run in _runs(batches):
             rows = pa.Table.from_batches(run).combine_chunks().to_batches()[0]
-            lengths = pc.binary_length(rows.column("ids")).to_numpy(zero_copy_only=False) // 4
+            lengths = rows.column("length").to_numpy()
             ids = np.frombuffer(b"".join(rows.column("ids").to_pylist()), "<u4")
             start = first[rows.column("part")[0].as_py()] + rows.column("before")[0].as_py()
             payload = encode_block(rows.column("doc_id"), lengths, ids, coding)
@@ -212,7 +225,7 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
                 [pa.array([start]), pa.array([len(ids)]), pa.array([payload], pa.binary())], ["start", "tokens", "payload"]
             )
 
-    blocks = tokens.mapInArrow(encode, "start long, tokens long, payload binary")
+    blocks = tokens.drop("counts").mapInArrow(encode, "start long, tokens long, payload binary")
     blocks.write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 

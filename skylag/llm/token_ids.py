@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
 
-# Words kept per Python worker (about 150 MB); the cache starts anew beyond it.
-_CACHED_WORDS = 900_000
+# Words kept per Python worker (about 120 MB); the cache starts anew beyond it.
+_CACHED_WORDS = 700_000
 _CACHED_WORD_CHARS = 64
 _ENCODERS: dict[str, WordEncoder] = {}
 
@@ -97,7 +97,7 @@ def encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of ``column``, one row at least."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
