@@ -29,8 +29,8 @@ from skylag.llm.token_ids import binary_rows, default_vocabulary, encoder, small
 from skylag.session import write_and_reread
 
 MAGIC = 0x31534E52
-LANES = 1024
-CHECKPOINT_STEPS = 256
+LANES = 2048
+CHECKPOINT_STEPS = 128
 # A block is closed once it holds this many tokens; a document is never split.
 BLOCK_TOKENS = 1 << 20
 # Frequencies add up to 2**SCALE.
@@ -63,7 +63,7 @@ def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
 
 def make_table(frequency: np.ndarray) -> Table:
     start = np.cumsum(frequency) - frequency
-    return Table(frequency.astype(np.uint64), start.astype(np.uint64), np.repeat(np.arange(len(frequency)), frequency))
+    return Table(frequency.astype(np.uint64), start.astype(np.uint64), np.repeat(np.arange(len(frequency), dtype=np.int32), frequency))
 
 
 def encode_block(doc_ids: pa.Array, lengths: np.ndarray, tokens: np.ndarray, table: Table) -> bytes:

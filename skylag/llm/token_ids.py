@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
 
-# Words kept per Python worker (about 120 MB); the cache starts anew beyond it.
-_CACHED_WORDS = 700_000
+# Words kept per Python worker (about 150 MB); the cache starts anew beyond it.
+_CACHED_WORDS = 900_000
 _CACHED_WORD_CHARS = 64
 _ENCODERS: dict[str, WordEncoder] = {}
 
@@ -31,7 +31,7 @@ def default_vocabulary() -> str:
 
 
 class WordEncoder(dict):
-    """Maps a word (text without space or line break) to its ids, as little-endian uint32 bytes."""
+    """Maps a word, with the space before it, to its ids as little-endian uint32 bytes."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -42,13 +42,14 @@ class WordEncoder(dict):
         self._model = self._tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (",", ".") and word[-2:-1].isalpha() and word[-2] < "\u0100":
+        plain = word.lstrip(" ")
+        if plain.isascii() and plain.isalpha():
+            # A plain word is one unit of the vocabulary's own splitting rule.
+            ids = [token.id for token in self._model.tokenize(plain.lower())]
+        elif plain[-1:] in (",", ".") and plain[-2:-1].isalpha() and plain[-2] < "\u0100":
             # A letter and the punctuation after it never share a token.  (Some
             # letters beyond U+00FF become a letter and a mark in lower case.)
             return self[word[:-1]] + self[word[-1]]
-        if word.isascii() and word.isalpha():
-            # A plain word is one unit of the vocabulary's own splitting rule.
-            ids = [token.id for token in self._model.tokenize(word.lower())]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
         packed = struct.pack(f"<{len(ids)}I", *ids)
@@ -60,18 +61,12 @@ class WordEncoder(dict):
         """All ids of a batch of texts one after another, and the number of ids of each text."""
         if len(self) > _CACHED_WORDS:
             self.clear()
-        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        # The vocabulary is lower case; only the names of its special tokens
-        # ("<|...|>") are told apart by case, so texts holding "<|" stay as they are.
-        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
-        words = pc.split_pattern(texts, " ")
-        words_per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-        coded = pc.dictionary_encode(words.flatten())
-        if isinstance(coded, pa.ChunkedArray):
-            coded = coded.combine_chunks()
-        # One join and split makes Python strings much faster than one conversion per word.
+        words, last_word = _words(texts)
+        coded = pc.dictionary_encode(words)
+        # One join and split makes Python strings much faster than one conversion
+        # per word; no word holds a line break.
         distinct = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
-        parts = [self[w] for w in pc.binary_join(distinct, " ")[0].as_py().split(" ")]
+        parts = [self[w] for w in pc.binary_join(distinct, "\n")[0].as_py().split("\n")]
         part_ids = np.frombuffer(b"".join(parts), "<u4")
         part_len = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         part_start = np.cumsum(part_len) - part_len
@@ -79,7 +74,6 @@ class WordEncoder(dict):
         # Word by word, copy its run of ids; one end id closes every text.
         lengths = part_len[word]
         ends = np.cumsum(lengths)
-        last_word = np.cumsum(words_per_text)
         totals = np.diff(np.concatenate([[0], np.concatenate([[0], ends])[last_word]])) + 1
         source = np.repeat(part_start[word] - (ends - lengths), lengths)
         source += np.arange(len(source))
@@ -90,6 +84,35 @@ class WordEncoder(dict):
         return out, totals
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the space before it, and the number of words up to each text's end.
+
+    Words are cut before every space and line break, and before a comma or full
+    stop that ends a word of plain letters.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].copy()
+    offsets = offsets - offsets[0]
+    data[data == ord("\n")] = ord(" ")
+    # The vocabulary is lower case; only the names of its special tokens
+    # ("<|...|>") are told apart by case, so a batch holding "<|" stays as it is.
+    if b"<|" not in data.tobytes():
+        data |= ((data >= ord("A")) & (data <= ord("Z"))).astype(np.uint8) << 5
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-1] = data == ord(" ")
+    cut[offsets] = True
+    letter = (data >= ord("a")) & (data <= ord("z"))
+    stop = ((data[1:] == ord(",")) | (data[1:] == ord("."))) & letter[:-1] & cut[2:]
+    cut[1:-1] |= stop
+    cuts = np.flatnonzero(cut)
+    # The last cut is the end of the data, not a word.
+    words = pa.Array.from_buffers(
+        pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    )
+    return words, np.searchsorted(cuts, offsets[1:])
+
+
 def encoder(path: str) -> WordEncoder:
     """This worker's encoder for the vocabulary file ``path``."""
     if path not in _ENCODERS:
