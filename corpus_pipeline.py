@@ -15,22 +15,32 @@ from skylag.session import write_and_reread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language; a missing ``lang`` is filled with the predicted one."""
+    """Drop documents without text in any language; a missing ``lang`` is filled with the predicted one.
+
+    If no document names its language there is nothing to learn from, and all
+    documents with a letter stay as they are.
+    """
     model = language_id.train(docs, "doc_id", "text", "lang")
-    known = language_id.classify(docs, "text", model).filter(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    if model is None:
+        return docs.filter(language_id.has_letter(F.col("text")))
+    known = language_id.classify(docs.select(F.struct("*").alias("_doc"), "text"), "text", model, keep=["_doc"])
+    known = known.filter(F.col("lang_pred") != language_id.UNDETERMINED)
+    lang = F.coalesce(F.col("_doc.lang"), "lang_pred").alias("lang")
+    return known.select(*(lang if c == "lang" else F.col("_doc").getField(c).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates, once.
+    """Keep one document of every group of near duplicates, the one with the smallest id.
 
-    Documents without an id cannot be referred to and stay.
+    Different texts may share an id; each is judged on its own.
     """
-    classes = simhash.near_duplicate_classes(docs, jobs.WORDS_PER_SHINGLE, jobs.MAX_BITS)
-    copies = classes.filter("doc_id <> component_id").select("doc_id").distinct()
-    rest = docs.join(copies, "doc_id", "left_anti")
-    no_id = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return rest.withColumn("_no_id", no_id).dropDuplicates(["doc_id", "_no_id"]).select(*docs.columns)
+    # Together these name a text; rows that agree in both are repeats.
+    last = F.lit(2**63 - 1)
+    names = {"_id": F.coalesce("doc_id", last), "_text": F.xxhash64("text")}
+    named = docs.withColumns(names)
+    classes = simhash.near_duplicate_classes(named, jobs.WORDS_PER_SHINGLE, jobs.MAX_BITS, keep=list(names))
+    first = classes.groupBy("class").agg(F.min(F.struct(*names)).alias("first")).select("first.*")
+    return named.join(first, list(names), "left_semi").dropDuplicates(list(names)).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

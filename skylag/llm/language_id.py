@@ -104,7 +104,8 @@ def train(labelled: DataFrame, key: str, text: str, language: str) -> LanguageMo
     named = sample.select(
         F.col(key).cast("string").alias("key"), F.col(language).alias("lang"), F.col(text).cast("binary").alias("text")
     )
-    found = sorted(named.mapInArrow(distinct, "key string, lang string, grams binary").collect())
+    found = named.mapInArrow(distinct, "key string, lang string, grams binary").collect()
+    found.sort(key=lambda row: (row["key"] or "", row["lang"], row["grams"]))
     if not found:
         return None
     return fit([np.frombuffer(row["grams"], np.uint32) for row in found], [row["lang"] for row in found])

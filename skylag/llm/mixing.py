@@ -58,8 +58,9 @@ def plan_copies(
     as the number of documents.  The offset is the best of OFFSETS evenly spaced
     ones after a random start, which matters for sources of few documents.  It
     depends on ``seed`` and the source's rows alone: reruns agree.  Documents of
-    a source without words are not taken.
+    a source without words are not taken.  Columns of the results' names are replaced.
     """
+    df = df.drop("source_size", "target", "copies")
     placed = with_positions(df, source, [size, key], "_place")
     targets = source_targets(df, source, size, max_copies)
     start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_source")), 11) / F.lit(2.0**53)

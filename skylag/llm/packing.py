@@ -135,18 +135,18 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            lengths = batch.column("row").field("length").to_numpy(zero_copy_only=False)
+            lengths = batch.column("_row").field("length").to_numpy(zero_copy_only=False)
             order = np.argsort(lengths, kind="stable")
             values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
             earlier = np.array([seen[int(v)] for v in values], np.int64)
             nth = np.empty(len(lengths), np.int64)
             nth[order] = np.arange(len(lengths)) - np.repeat(first - earlier, counts)
             seen.update(dict(zip(values.tolist(), counts.tolist())))
-            columns = [batch.column("row"), pa.array(lengths), pa.array(np.full(len(lengths), task)), pa.array(nth)]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "_length", "_task", "_nth"])
+            columns = [batch.column("_row"), pa.array(lengths), pa.array(np.full(len(lengths), task)), pa.array(nth)]
+            yield pa.RecordBatch.from_arrays(columns, ["_row", "_length", "_task", "_nth"])
 
-    rows = pieces.select(F.struct("*").alias("row"))
-    schema = StructType([rows.schema["row"]]).add("_length", "long").add("_task", "long").add("_nth", "long")
+    rows = pieces.select(F.struct("*").alias("_row"))
+    schema = StructType([rows.schema["_row"]]).add("_length", "long").add("_task", "long").add("_nth", "long")
     return write_and_reread(rows.mapInArrow(number, schema), "pieces", compression="zstd")[0]
 
 
@@ -175,12 +175,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             sequence = plan.bin[at] + nth // plan.each[at]
             offset = plan.offset[at] + nth % plan.each[at] * length
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(sequence), pa.array(offset)], ["row", "sequence_id", "offset"]
+                [batch.column("_row"), pa.array(sequence), pa.array(offset)], ["_row", "sequence_id", "offset"]
             )
 
     same = (F.col("_length") == F.col("_l")) & (F.col("_task") == F.col("_t"))
-    numbered = rows.join(parts, same).select("row", "_length", (F.col("_before") + F.col("_nth")).alias("_number"))
+    numbered = rows.join(parts, same).select("_row", "_length", (F.col("_before") + F.col("_nth")).alias("_number"))
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    schema = StructType([numbered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    schema = StructType([numbered.schema["_row"]]).add("sequence_id", "long").add("offset", "long")
     placed = numbered.mapInArrow(place, schema)
-    return placed.select(*(F.col("row").getField(c).alias(c) for c in kept), "sequence_id", "offset")
+    return placed.select(*(F.col("_row").getField(c).alias(c) for c in kept), "sequence_id", "offset")

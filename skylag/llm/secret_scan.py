@@ -173,6 +173,6 @@ def with_secret_spans(df: DataFrame, text: str, spans: str = "secret_spans") ->
 
 def mask_secrets(df: DataFrame, text: str) -> DataFrame:
     """``df`` with all secrets of column ``text`` masked; no row is dropped."""
-    scanned = df.select(F.struct("*").alias("row"), secret_spans(F.col(text)).alias("spans"))
-    clean = masked(F.col("row").getField(text), F.col("spans"))
-    return scanned.select(*(clean.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in df.columns))
+    scanned = df.select(F.struct("*").alias("_row"), secret_spans(F.col(text)).alias("_spans"))
+    clean = masked(F.col("_row").getField(text), F.col("_spans"))
+    return scanned.select(*(clean.alias(c) if c == text else F.col("_row").getField(c).alias(c) for c in df.columns))

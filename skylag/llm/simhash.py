@@ -8,13 +8,14 @@ key, and only fingerprints that share a key are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skylag.llm.components import connected_components
 from skylag.llm.token_ids import small_batches
@@ -57,17 +58,22 @@ def fingerprint(text: bytes, words_per_shingle: int) -> int:
     return int(np.packbits(counts * 2 > len(starts), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, words_per_shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every row; a null text has none of its words."""
+def with_fingerprints(docs: DataFrame, words_per_shingle: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and ``fingerprint`` (the 64 bits as a signed long) of every row.
+
+    A null text has no words.
+    """
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             found = [fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", words_per_shingle) for t in batch.column("text")]
             prints = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), prints], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), prints], ["row", "fingerprint"])
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(hash_texts, "doc_id long, fingerprint long")
+    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), *keep)
+    texts = docs.select(row.alias("row"), F.col("text").cast("binary").alias("text"))
+    schema = StructType([texts.schema["row"]]).add("fingerprint", "long")
+    return texts.mapInArrow(hash_texts, schema).select("row.*", "fingerprint")
 
 
 def block_masks(radius: int) -> list[int]:
@@ -175,23 +181,24 @@ def _links(table: pa.Table, radius: int) -> pa.RecordBatch:
     alone = np.diff(starts) == 1
     keep = ~np.repeat(alone, np.diff(starts))
     sizes = np.diff(starts)[~alone]
-    prints, ids = np.ascontiguousarray(prints[keep]), table.column("doc_id").to_numpy()[keep]
+    prints = np.ascontiguousarray(prints[keep])
     starts = np.concatenate([[0], np.cumsum(sizes)])
     least = least_linked(len(prints), close_pairs(prints, starts, radius)) if len(prints) else np.arange(0)
     linked = least != np.arange(len(prints))
-    return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[least[linked]])], ["a", "b"])
+    ends = (prints[linked].view(np.int64), prints[least[linked]].view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(end) for end in ends], ["a", "b"])
 
 
 def similar_links(prints: DataFrame, radius: int) -> DataFrame:
-    """Links ``a``, ``b`` between the ``doc_id`` of different fingerprints that join all within ``radius`` bits.
+    """Links ``a``, ``b`` between fingerprints that join all within ``radius`` bits.
 
-    ``prints`` has one row per fingerprint.  Within a key only a spanning set of
+    ``prints`` has one row per ``fingerprint``.  Within a key only a spanning set of
     links is returned.  A key shared by more than one tile of fingerprints is
     dealt out: each pair of its tiles is compared in a group of its own.
     """
     masks = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m) for m in block_masks(radius)))
-    keyed = prints.select("doc_id", "fingerprint", F.posexplode(masks).alias("mask", "bits"))
-    keyed = keyed.select("doc_id", "fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("bits")).alias("key"))
+    keyed = prints.select("fingerprint", F.posexplode(masks).alias("mask", "bits"))
+    keyed = keyed.select("fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("bits")).alias("key"))
     large = keyed.groupBy(F.col("mask").alias("m"), F.col("key").alias("k")).count().filter(F.col("count") > _TILE)
     large = large.select("m", "k", F.ceil(F.col("count") / _TILE).cast("int").alias("n"))
     dealt = keyed.join(large, (F.col("mask") == F.col("m")) & (F.col("key") == F.col("k")), "left")
@@ -200,7 +207,7 @@ def similar_links(prints: DataFrame, radius: int) -> DataFrame:
         F.sequence(F.lit(0), F.col("n") - 1), lambda other: F.least(tile, other) * F.col("n") + F.greatest(tile, other)
     )
     dealt = dealt.withColumn("tiles", F.explode(F.coalesce(pairs, F.array(F.lit(0)))))
-    dealt = dealt.select("doc_id", "fingerprint", "mask", "key", "tiles").repartition("mask", "key", "tiles")
+    dealt = dealt.select("fingerprint", "mask", "key", "tiles").repartition("mask", "key", "tiles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -218,18 +225,27 @@ def similar_links(prints: DataFrame, radius: int) -> DataFrame:
     return dealt.sortWithinPartitions("mask", "key", "tiles").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicate_classes(docs: DataFrame, words_per_shingle: int, radius: int) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every row of ``docs``.
+def near_duplicate_classes(
+    docs: DataFrame, words_per_shingle: int, radius: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``doc_id``, the columns ``keep``, ``fingerprint``, ``class`` and ``component_id`` (longs) of every row of ``docs``.
 
-    ``component_id`` is the smallest doc_id reachable over links, the document's
-    own included.  Rows with the same fingerprint meet the comparison once.
-    Texts that are null or have no word share fingerprint 0 and are linked like
-    all others; repeated rows stay.
+    Rows whose fingerprints reach each other over links share a ``class``, the
+    least fingerprint among them.  ``component_id`` is the smallest doc_id of the
+    class, NULL if none of its rows has one.  Rows with the same fingerprint meet
+    the comparison once.  Texts that are null or have no word share fingerprint 0
+    and are linked like all others; repeated rows stay.
     """
-    prints, _ = write_and_reread(with_fingerprints(docs, words_per_shingle), "fingerprints")
-    distinct, _ = write_and_reread(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
-    classes = connected_components(similar_links(distinct, radius), "a", "b")
-    named = distinct.join(classes, F.col("doc_id") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("print"), F.coalesce("component", "doc_id").alias("component_id")
+    prints, _ = write_and_reread(with_fingerprints(docs, words_per_shingle, keep), "fingerprints")
+    distinct, _ = write_and_reread(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct")
+    nodes = connected_components(similar_links(distinct, radius), "a", "b")
+    linked, _ = write_and_reread(distinct.join(nodes, F.col("fingerprint") == F.col("node")), "linked")
+    least = linked.groupBy(F.col("component").alias("class")).agg(F.min("least_id").alias("class_id"))
+    linked = linked.join(least, F.col("component") == F.col("class")).select("node", "class", "class_id")
+    named = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("_print"),
+        F.coalesce("class", "fingerprint").alias("class"),
+        F.when(F.col("node").isNull(), F.col("least_id")).otherwise(F.col("class_id")).alias("component_id"),
     )
-    return prints.join(named, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
+    found = prints.join(named, F.col("fingerprint") == F.col("_print"))
+    return found.select("doc_id", *keep, "fingerprint", "class", "component_id")
