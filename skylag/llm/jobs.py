@@ -64,7 +64,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences and list where each piece went."""
     pieces = packing.cut_documents(_table(spark, data_dir, "documents"), SEQUENCE_TOKENS)
-    listed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    listed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "part", "nth")
     return packing.pack_pieces(listed, SEQUENCE_TOKENS)
 
 

@@ -13,15 +13,18 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skylag.llm.token_ids import binary_rows, default_vocabulary, encoder, small_batches
 from skylag.session import write_and_reread
 
+# Text tokenized at once; a task needs about 20 times as much memory for it.
+_BATCH_BYTES = 4 << 20
+
 
 class Fill(NamedTuple):
     """``each`` pieces of one length in every bin of a group, after the fills in ``before``."""
@@ -103,84 +106,77 @@ def places(groups: list[tuple[int, Fill]]) -> Places:
     return Places(*table.T)
 
 
+def _numbers(lengths: np.ndarray, seen: Counter) -> np.ndarray:
+    """Each piece's number among all pieces of its length, going on from the counts in ``seen``, which it updates."""
+    order = np.argsort(lengths, kind="stable")
+    values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+    earlier = np.array([seen[n] for n in values.tolist()], np.int64)
+    numbers = np.empty(len(lengths), np.int64)
+    numbers[order] = np.arange(len(lengths)) - np.repeat(first - earlier, counts)
+    seen.update(dict(zip(values.tolist(), counts.tolist())))
+    return numbers
+
+
 def cut_documents(docs: DataFrame, capacity: int, vocabulary: str | None = None) -> DataFrame:
     """The token ids of every document in pieces of at most ``capacity``.
 
     Columns: ``doc_id``, ``piece`` (int, from 0), ``start`` (the document's ids
-    before it), ``length`` and ``ids`` (little-endian uint32).  Only documents
-    longer than the capacity are cut.  A null text has the end id alone; repeated rows stay.
+    before it), ``length``, ``ids`` (little-endian uint32), ``part`` (the task
+    that cut it) and ``nth`` (its number among the part's pieces of its length).
+    Only documents longer than the capacity are cut.  A null text has the end id
+    alone; repeated rows stay.
     """
     path = vocabulary or default_vocabulary()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(path)
-        for batch in small_batches(batches, "text"):
+        words, part, seen = encoder(path), TaskContext.get().partitionId(), Counter()
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
             ids, lengths = words.documents(batch.column("text"))
             pieces = -(-lengths // capacity)
             doc = np.repeat(np.arange(len(batch)), pieces)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = piece * capacity
             length = np.minimum(lengths[doc] - start, capacity)
-            columns = [batch.column("doc_id").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start)]
-            columns += [pa.array(length), binary_rows(ids, length)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+            columns = {
+                "doc_id": batch.column("doc_id").take(pa.array(doc)),
+                "piece": pa.array(piece.astype(np.int32)),
+                "start": pa.array(start),
+                "length": pa.array(length),
+                "ids": binary_rows(ids, length),
+                "part": pa.array(np.full(len(doc), part)),
+                "nth": pa.array(_numbers(length, seen)),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
-
-
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """``pieces`` as stored rows, with the task that wrote each and its number among the task's rows of its length."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            lengths = batch.column("_row").field("length").to_numpy(zero_copy_only=False)
-            order = np.argsort(lengths, kind="stable")
-            values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
-            earlier = np.array([seen[int(v)] for v in values], np.int64)
-            nth = np.empty(len(lengths), np.int64)
-            nth[order] = np.arange(len(lengths)) - np.repeat(first - earlier, counts)
-            seen.update(dict(zip(values.tolist(), counts.tolist())))
-            columns = [batch.column("_row"), pa.array(lengths), pa.array(np.full(len(lengths), task)), pa.array(nth)]
-            yield pa.RecordBatch.from_arrays(columns, ["_row", "_length", "_task", "_nth"])
-
-    rows = pieces.select(F.struct("*").alias("_row"))
-    schema = StructType([rows.schema["_row"]]).add("_length", "long").add("_task", "long").add("_nth", "long")
-    return write_and_reread(rows.mapInArrow(number, schema), "pieces", compression="zstd")[0]
+    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary, part long, nth long")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the place of each in a sequence of at most ``capacity``.
 
-    ``pieces`` needs a long column ``length``.  A sequence has no gap between its
-    pieces.  The pieces of one length are numbered task by task, so a length
-    that many documents share is never gathered anywhere.
+    ``pieces`` needs the columns ``length``, ``part`` and ``nth`` of
+    :func:`cut_documents`; the last two are not returned.  A sequence has no gap
+    between its pieces.  The pieces of one length are numbered part by part, so
+    a length that many documents share is never gathered anywhere.
     """
-    rows = _numbered(pieces)
-    parts = rows.groupBy(F.col("_length").alias("_l"), F.col("_task").alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_l").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("_l", "_t", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    counts = {row["_length"]: row["count"] for row in rows.groupBy("_length").count().collect()}
+    rows, _ = write_and_reread(pieces, "pieces", compression="zstd")
+    parts = rows.groupBy(F.col("length").alias("_length"), F.col("part").alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_length", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    counts = {row["length"]: row["count"] for row in rows.groupBy("length").count().collect()}
     plan = places(plan_bins(counts, capacity))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Numbers of different lengths are kept apart so one search finds every place.
-        stride = int(max(counts.values(), default=0)) + 1
-        keys = plan.length * stride + plan.first
-        for batch in batches:
-            length, number = (batch.column(c).to_numpy() for c in ("_length", "_number"))
-            at = np.searchsorted(keys, length * stride + number, side="right") - 1
-            nth = number - plan.first[at]
-            sequence = plan.bin[at] + nth // plan.each[at]
-            offset = plan.offset[at] + nth % plan.each[at] * length
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_row"), pa.array(sequence), pa.array(offset)], ["_row", "sequence_id", "offset"]
-            )
-
-    same = (F.col("_length") == F.col("_l")) & (F.col("_task") == F.col("_t"))
-    numbered = rows.join(parts, same).select("_row", "_length", (F.col("_before") + F.col("_nth")).alias("_number"))
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    schema = StructType([numbered.schema["_row"]]).add("sequence_id", "long").add("offset", "long")
-    placed = numbered.mapInArrow(place, schema)
-    return placed.select(*(F.col("_row").getField(c).alias(c) for c in kept), "sequence_id", "offset")
+    # Numbers of different lengths are kept apart so one search finds every place.
+    stride = max(counts.values(), default=0) + 1
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        length, number = length.to_numpy(), number.to_numpy()
+        at = np.searchsorted(plan.length * stride + plan.first, length * stride + number, side="right") - 1
+        nth, each = number - plan.first[at], plan.each[at]
+        return pd.DataFrame({"sequence_id": plan.bin[at] + nth // each, "offset": plan.offset[at] + nth % each * length})
+
+    same = (F.col("length") == F.col("_length")) & (F.col("part") == F.col("_part"))
+    placed = rows.join(parts, same).withColumn("_place", place("length", F.col("_before") + F.col("nth")))
+    kept = [c for c in pieces.columns if c not in ("part", "nth", "sequence_id", "offset")]
+    return placed.select(*kept, "_place.sequence_id", "_place.offset")
