@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 UNDETERMINED = "und"
 # Bounds of the training sample: texts per language, languages (the most
@@ -124,20 +123,18 @@ def classify(df: DataFrame, text: str, model: LanguageModel | None, keep: list[s
     without a model.  Columns of the results' names are replaced.
     """
     keep = [c for c in (df.columns if keep is None else keep) if c not in ("lang_pred", "score")]
-    rows = df.select(
-        F.struct(*keep).alias("row"), F.when(has_letter(F.col(text)), F.col(text)).cast("binary").alias("text")
-    )
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = _lookup_tables(model) if model else []
-        for batch in batches:
-            for at in range(0, len(batch), _TEXTS_AT_ONCE):
-                part = batch.slice(at, _TEXTS_AT_ONCE)
-                names, scores = _predict(part.column("text"), model, tables)
-                yield pa.RecordBatch.from_arrays([part.column("row"), names, scores], ["row", "lang_pred", "score"])
+        for texts in batches:
+            parts = [texts.slice(at, _TEXTS_AT_ONCE) for at in range(0, len(texts), _TEXTS_AT_ONCE)]
+            names, scores = zip(*(_predict(part, model, tables) for part in parts or [texts]))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(names), pa.concat_arrays(scores)], ["lang_pred", "score"])
 
-    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(predict, schema).select("row.*", "lang_pred", "score")
+    # Marked as not deterministic so that a later filter does not evaluate it twice.
+    found = predict.asNondeterministic()(F.when(has_letter(F.col(text)), F.col(text)).cast("binary"))
+    return df.select(*keep, found.alias("_found")).select(*keep, "_found.lang_pred", "_found.score")
 
 
 def _lookup_tables(model: LanguageModel) -> list[np.ndarray]:
@@ -154,7 +151,7 @@ def _lookup_tables(model: LanguageModel) -> list[np.ndarray]:
 def _predict(texts: pa.Array, model: LanguageModel | None, tables: list[np.ndarray]) -> tuple[pa.Array, pa.Array]:
     known = texts.is_valid().to_numpy(zero_copy_only=False)
     if model is None or not known.any():
-        return pa.array([UNDETERMINED] * len(texts)), pa.array(np.zeros(len(texts)))
+        return pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))
     presence = np.zeros((len(texts), model.landmarks.shape[1] + 1), np.float32)
     for row, text in zip(presence, texts):
         if text.is_valid:
@@ -164,4 +161,4 @@ def _predict(texts: pa.Array, model: LanguageModel | None, tables: list[np.ndarr
     values = _unit_rows(presence[:, :-1]) @ model.landmarks.T @ model.weights
     best = values.argmax(axis=1)
     scores = np.where(known, np.clip((values.max(axis=1) + 1) / 2, 0, 1), 0).astype(float)
-    return pa.array([model.languages[i] if k else UNDETERMINED for i, k in zip(best, known)]), pa.array(scores)
+    return pa.array([model.languages[i] if k else UNDETERMINED for i, k in zip(best, known)], pa.string()), pa.array(scores)
