@@ -23,7 +23,7 @@ from skylag.llm.token_ids import binary_rows, default_vocabulary, encoder, small
 from skylag.session import write_and_reread
 
 # Text tokenized at once; a task needs about 20 times as much memory for it.
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 
 
 class Fill(NamedTuple):

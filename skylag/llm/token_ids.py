@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
 
-# Words kept per Python worker (about 150 MB); the cache starts anew beyond it.
-_CACHED_WORDS = 900_000
+# Words kept per Python worker (about 60 MB); the cache starts anew beyond it.
+_CACHED_WORDS = 200_000
 _CACHED_WORD_CHARS = 64
 _ENCODERS: dict[str, WordEncoder] = {}
 
