@@ -263,7 +263,7 @@ def as_written_join_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         ARR_LABEL,
         n.alias("test_rows"),
         (n * n).alias("joined_rows"),
-        (n * (F.col("sum_dep") + n * F.col(ARR_LABEL))).cast("double").alias("total_sum"),
+        (n.cast("double") * (F.col("sum_dep") + n.cast("double") * F.col(ARR_LABEL))).alias("total_sum"),
     )
 
 

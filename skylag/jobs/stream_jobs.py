@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylag.operators.upsert import read_flight_table
 from skylag.plans.refresh import published_models, refresh_predictions
-from skylag.session import scratch_path
-from skylag.sources.feeds import read_airports, read_flights, read_raw_feed
+from skylag.session import hadoop_fs, scratch_path
+from skylag.sources.feeds import read_airports, read_flights, read_raw_feed, table_path
 from skylag.streaming import raw_stream
 
 
+# Files that one micro-batch takes from a backlog.
+FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed's files, whether the table is a folder of part files or a single file."""
+    path = table_path(data_dir, "raw_flight_data")
+    fs, hadoop_path = hadoop_fs(spark, path)
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return raw_stream.raw_feed_stream(spark, path, files_per_batch=FILES_PER_BATCH)
     return raw_stream.raw_feed_stream(spark, data_dir, "raw_flight_data.parquet")
 
 

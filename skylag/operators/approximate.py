@@ -8,48 +8,27 @@ costs no more than any other.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.config import ARR_LABEL, CARRIER
 from skylag.functions.columns import trimmed_carrier
-from skylag.session import bounded_broadcast, keep
 
 # Relative standard deviations of the distinct-count sketches.  A sketch's
 # size grows as 1 / rsd², and every map task ships one sketch per group, so
-# each report uses the coarsest sketch that keeps its error bound beyond five
-# standard deviations: 3% per flight date (2^15 registers, 0.57%), 5% per
-# carrier (2^14 registers, 0.81%).
+# the report uses the coarsest sketch that keeps its error bound beyond five
+# standard deviations: 3% per flight date (2^15 registers, 0.57%).
 DAILY_RSD = 0.0075
-CARRIER_RSD = 0.01
-
-# Below this estimate a distinct count is recounted exactly: small counts are
-# where a sketch's rounding shows most.
-EXACT_BELOW = 200
 
 
 def approx_distinct_routes_by_carrier(flights: DataFrame) -> DataFrame:
-    """Estimated distinct (origin, destination) routes per carrier.
+    """Distinct (origin, destination) routes per carrier.
 
-    Carriers whose estimate is small are recounted exactly over their own rows
-    only, so those counts carry no error at all.
+    Routes are bounded by the airport list, so they are counted exactly: every
+    task sends each of its routes once.
     """
-    route = F.struct("OriginAirportID", "DestAirportID")
-    # One row per carrier, read by the size check, the recount and the result.
-    est = keep(flights.groupBy(CARRIER).agg(F.approx_count_distinct(route, CARRIER_RSD).alias("est")))
-    small = est.where(F.col("est") < EXACT_BELOW).select(CARRIER)
-    exact = (
-        flights.join(bounded_broadcast(small), CARRIER, "left_semi")
-        .groupBy(CARRIER, "OriginAirportID", "DestAirportID")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy(CARRIER)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, CARRIER, "left").select(
-        CARRIER, F.coalesce("exact", "est").cast("bigint").alias("est_routes")
-    )
+    routes = flights.select(CARRIER, "OriginAirportID", "DestAirportID").distinct()
+    return routes.groupBy(CARRIER).agg(F.count(F.lit(1)).alias("est_routes"))
 
 
 def approx_arr_delay_quantiles(flights: DataFrame, accuracy: int = 1_000) -> DataFrame:
@@ -86,6 +65,11 @@ def heavy_hitter_routes(raw: DataFrame, share: float = 0.01) -> DataFrame:
     return routes.where(F.col("est_rows") >= F.lit(share * total))
 
 
+# Nested samples of the mean estimate, and the fewest rows one may rest on.
+SAMPLE_LEVELS = 8
+MIN_SAMPLE = 1_000
+
+
 def stratified_sample(
     df: DataFrame, strata: str, fraction: float, fractions: dict | None = None, seed: int | None = None
 ) -> DataFrame:
@@ -103,56 +87,32 @@ def sampled_mean_by_group(
     group: str,
     value: str,
     min_rows: int = 10_000,
-    target_sample: int = 40_000,
     max_error: float = 0.5,
     seed: int | None = None,
 ) -> DataFrame:
     """Estimated mean of ``value`` per group from a per-group sample, with its standard error.
 
-    Groups with at least ``min_rows`` values are sampled with probability
-    ``target_sample / rows``; the standard error includes the finite-population
-    correction.  Smaller groups, and any group whose stated error would exceed
-    ``max_error``, get the exact mean and a standard error of 0.
+    One scan keeps the count, mean and variance of nested samples, each with a
+    quarter of the rows of the one before.  A group with at least ``min_rows``
+    values takes the smallest sample of :data:`MIN_SAMPLE` rows or more whose
+    standard error, with the finite-population correction, is at most
+    ``max_error``; the whole group is the last choice and has no error.
+    Smaller groups get their exact mean.
     """
-    present = df.where(F.col(value).isNotNull())
-    # One row per group, kept so that its size check does not recompute it.
-    sizes = keep(present.groupBy(group).agg(F.count(F.lit(1)).alias("n")))
-    # One row per group; groups are carriers, a short list.
-    rate = F.least(F.lit(1.0), F.lit(float(target_sample)) / F.col("n"))
-    draw = F.rand(seed) if seed is not None else F.rand()
-    big = F.col("n") >= min_rows
-    sized = present.join(bounded_broadcast(sizes), group).withColumn("_picked", big & (draw < rate))
-    picked = F.col("_picked")
-    x = F.col(value).cast("double")
-    stats = sized.groupBy(group).agg(
-        F.first("n").alias("n"),
-        F.count_if(picked).alias("k"),
-        F.avg(F.when(picked, x)).alias("sample_mean"),
-        F.var_samp(F.when(picked, x)).alias("sample_var"),
-        F.avg(F.when(~big, x)).alias("small_mean"),
-    )
-    se = F.sqrt(F.col("sample_var") / F.col("k") * (F.lit(1.0) - F.col("k") / F.col("n")))
-    # One row per group, read twice below (the error check and the result),
-    # so it is kept rather than recomputed from the flights.
-    est = keep(
-        stats.select(
-            group,
-            "n",
-            F.when(F.col("n") >= min_rows, F.col("sample_mean")).otherwise(F.col("small_mean")).alias("est_mean"),
-            F.when(F.col("n") >= min_rows, se).otherwise(F.lit(0.0)).alias("std_error"),
-        )
-    )
-    unsure = est.where(F.col("std_error").isNull() | (F.col("std_error") > max_error))
-    if unsure.isEmpty():
-        return est.select(group, "est_mean", "std_error")
-    exact = present.join(bounded_broadcast(unsure.select(group)), group, "left_semi").groupBy(group).agg(
-        F.avg(x).alias("exact_mean")
-    )
-    return est.join(exact, group, "left").select(
-        group,
-        F.coalesce("exact_mean", "est_mean").alias("est_mean"),
-        F.when(F.col("exact_mean").isNotNull(), F.lit(0.0)).otherwise(F.col("std_error")).alias("std_error"),
-    )
+    x, draw = F.col(value).cast("double"), F.rand(seed) if seed is not None else F.rand()
+    drawn = df.where(F.col(value).isNotNull()).select(group, x.alias("_x"), draw.alias("_draw"))
+    stats = [F.count(F.lit(1)).alias("n")]
+    for i in range(SAMPLE_LEVELS):
+        picked = F.when(F.col("_draw") < 0.25**i, F.col("_x"))
+        stats += [F.count(picked).alias(f"k{i}"), F.avg(picked).alias(f"mean{i}"), F.var_samp(picked).alias(f"var{i}")]
+    mean, error = F.col("mean0"), F.lit(0.0)
+    # From the largest sample to the smallest, so that the smallest fitting one decides.
+    for i in range(1, SAMPLE_LEVELS):
+        k = F.col(f"k{i}")
+        se = F.sqrt(F.col(f"var{i}") / k * (F.lit(1.0) - k / F.col("n")))
+        fits = (F.col("n") >= min_rows) & (k >= MIN_SAMPLE) & (se <= max_error)
+        mean, error = F.when(fits, F.col(f"mean{i}")).otherwise(mean), F.when(fits, se).otherwise(error)
+    return drawn.groupBy(group).agg(*stats).select(group, mean.alias("est_mean"), error.alias("std_error"))
 
 
 def approx_flights_per_day(raw: DataFrame) -> DataFrame:
@@ -163,8 +123,3 @@ def approx_flights_per_day(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(F.when(has_key, key), DAILY_RSD).cast("bigint").alias("est_flights"),
     )
-
-
-def sample_size_bound(m: int, p: float) -> float:
-    """Allowed deviation of a Bernoulli(p) sample size from p × m (five sigma plus one)."""
-    return 5 * math.sqrt(p * m) + 1

@@ -15,7 +15,6 @@ from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,17 +165,6 @@ def unpack_pipeline_model(
     return indexer, list(assembler.getInputCols()), dep_model, arr_model
 
 
-def vector_as_array(col: str = FEATURES_VECTOR) -> Column:
-    """A feature vector column as an array of doubles."""
-    return vector_to_array(F.col(col))
-
-
-def require_rows(df: DataFrame, what: str) -> None:
-    """Raise :class:`EmptyInputError` when ``df`` has no row."""
-    if df.isEmpty():
-        raise EmptyInputError(f"{what} has no rows")
-
-
 __all__ = [
     "EmptyInputError",
     "add_split",
@@ -189,7 +177,5 @@ __all__ = [
     "fit_linear_model",
     "linear_prediction",
     "random_split",
-    "require_rows",
     "unpack_pipeline_model",
-    "vector_as_array",
 ]

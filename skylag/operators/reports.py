@@ -15,16 +15,10 @@ from pyspark.sql import functions as F
 
 from skylag.config import ARR_LABEL, CARRIER, DEP_LABEL
 from skylag.functions.columns import month_start
-from skylag.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
 DEST = "DestAirportID"
 ORIGIN = "OriginAirportID"
 
-# Upper bound on rows of the airport table sent whole to every task.  The table
-# is a fixed reference list (a few hundred airports); larger input falls back
-# to a shuffled join.
-BROADCAST_AIRPORTS_MAX = BROADCAST_MAX_ROWS
-
 
 def distinct_rows(flights: DataFrame, already_distinct: bool = False) -> DataFrame:
     """The flights with exactly repeated rows counted once.
@@ -44,13 +38,8 @@ def _rows() -> F.Column:
 
 
 def with_airports(df: DataFrame, airports: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Left-join airport columns onto ``df`` by ``key`` = airport_id.
-
-    The airport table is broadcast when its row count is within
-    :data:`BROADCAST_AIRPORTS_MAX`; otherwise the join shuffles.
-    """
-    side = bounded_broadcast(airports.select(F.col("airport_id").alias(key), *cols), BROADCAST_AIRPORTS_MAX)
-    return df.join(side, key, "left")
+    """Left-join airport columns onto ``df`` by ``key`` = airport_id; Spark picks the join by measured size."""
+    return df.join(airports.select(F.col("airport_id").alias(key), *cols), key, "left")
 
 
 def delay_summary_by_carrier(flights: DataFrame, already_distinct: bool = False) -> DataFrame:

@@ -27,21 +27,17 @@ from skylag.functions.columns import (
     normalized_carrier,
     trimmed_carrier,
 )
-from skylag.operators.reports import BROADCAST_AIRPORTS_MAX
-from skylag.session import bounded_broadcast
-from skylag.sources.feeds import spread
 
 RULES = ("flight_number", "carrier", "day_fields", "airport", "delay")
 
 
 def _known(airports: DataFrame, key: str, flag: str) -> DataFrame:
-    side = (
+    return (
         airports.where(F.col("airport_id").isNotNull())
         .select(F.col("airport_id").alias(key))
         .distinct()
         .withColumn(flag, F.lit(True))
     )
-    return bounded_broadcast(side, BROADCAST_AIRPORTS_MAX)
 
 
 def _true(c: Column) -> Column:
@@ -49,12 +45,7 @@ def _true(c: Column) -> Column:
 
 
 def with_rule_checks(raw: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add ``reason``: the first broken rule, or NULL for a valid record.
-
-    The checks are per-row work, so an input that scans in fewer tasks than
-    there are cores is spread out first.
-    """
-    raw = spread(raw) if not raw.isStreaming else raw
+    """Add ``reason``: the first broken rule, or NULL for a valid record."""
     joined = raw.join(_known(airports, "OriginAirportID", "_origin_known"), "OriginAirportID", "left").join(
         _known(airports, "DestAirportID", "_dest_known"), "DestAirportID", "left"
     )

@@ -125,7 +125,7 @@ class DelayJobRun:
     predictions: DataFrame
     mean_total: float | None
     settings: JobSettings
-    written: str | None = None
+    written: str
 
     def train(self) -> DataFrame:
         """The clean rows the models learned from."""
@@ -136,14 +136,8 @@ class DelayJobRun:
         return self.split.where(F.col("split") == "test")
 
     def release(self) -> None:
-        """Free the clean table: uncache it, or delete the folder this run wrote.
-
-        The run's lazy tables cannot be used afterwards.
-        """
-        if self.written:
-            remove_written(self.clean.sparkSession, self.written)
-        else:
-            self.clean.unpersist()
+        """Delete the clean table that this run wrote; the run's lazy tables cannot be used afterwards."""
+        remove_written(self.clean.sparkSession, self.written)
 
 
 def _clean_with_split(raw: DataFrame, curated: DataFrame, settings: JobSettings) -> DataFrame:
@@ -155,19 +149,17 @@ def _clean_with_split(raw: DataFrame, curated: DataFrame, settings: JobSettings)
     )
 
 
-def prepare_clean(
-    raw: DataFrame, curated: DataFrame, lineage: str = "keep", settings: JobSettings = CORRECTED
-) -> DataFrame:
-    """The clean flight table from both feeds with its ``bucket`` and ``split``, kept for the model steps.
+def prepare_clean(raw: DataFrame, curated: DataFrame, settings: JobSettings = CORRECTED) -> DataFrame:
+    """The clean flight table from both feeds with its ``bucket`` and ``split``, written once for the model steps.
 
-    The split is computed once here, so later steps filter on a column.
-    ``lineage='keep'`` caches the table on the executors (a lost block is
-    recomputed); ``'checkpoint'`` writes it under the shared checkpoint folder.
+    Every call reads the feeds anew and writes its own folder under the shared
+    checkpoint root, so files that landed since an earlier call are seen.
     """
-    clean = _clean_with_split(raw, curated, settings)
-    if lineage == "checkpoint":
-        return write_and_reread(clean, "clean-flights", partition_by="split")[0]
-    return keep(clean)
+    return _written_clean(raw, curated, settings)[0]
+
+
+def _written_clean(raw: DataFrame, curated: DataFrame, settings: JobSettings) -> tuple[DataFrame, str]:
+    return write_and_reread(_clean_with_split(raw, curated, settings), "clean-flights", partition_by="split")
 
 
 def fit_delay_models(
@@ -204,7 +196,6 @@ def run_delay_job(
     raw: DataFrame,
     curated: DataFrame,
     settings: JobSettings = CORRECTED,
-    lineage: str = "keep",
 ) -> DelayJobRun:
     """Run the whole job on the two feeds and return its parts.
 
@@ -213,13 +204,7 @@ def run_delay_job(
     ``delay_flag`` (1 when the total is above the test mean).  For ``AS_WRITTEN``
     it is the join on ``ArrDelay`` in the columns of ``AS_WRITTEN_COLUMNS``.
     """
-    written = None
-    if lineage == "checkpoint":
-        clean, written = write_and_reread(
-            _clean_with_split(raw, curated, settings), "clean-flights", partition_by="split"
-        )
-    else:
-        clean = prepare_clean(raw, curated, lineage, settings)
+    clean, written = _written_clean(raw, curated, settings)
     try:
         split, train, test = _split_parts(clean)
         models = fit_delay_models(clean, train, settings.features)
@@ -233,8 +218,7 @@ def run_delay_job(
                 scored_total, "pred_total", mean_total, settings.flag_direction, "delay_flag"
             )
     except BaseException:
-        if written:
-            remove_written(clean.sparkSession, written)
+        remove_written(clean.sparkSession, written)
         raise
     return DelayJobRun(clean, split, models, scored, predictions, mean_total, settings, written)
 
@@ -264,11 +248,6 @@ def joined_arrival_mean(scored: DataFrame, left: str = "pred_dep", right: str =
 # salted groups, each joined with a copy of the value's right rows.
 MAX_PAIRS_PER_TASK = 5_000_000
 
-# Bound on the number of hot ArrDelay values whose salt counts are sent to
-# every task.  Values are whole minutes, so real data has a few thousand.
-MAX_HOT_KEYS = 100_000
-
-
 def join_on_arrival(
     left: DataFrame, right: DataFrame, max_pairs: int = MAX_PAIRS_PER_TASK
 ) -> DataFrame:
@@ -281,15 +260,9 @@ def join_on_arrival(
     task produces more than about ``max_pairs`` rows for one value.  Values
     below the bound are joined as they are.
     """
-    n = F.count(F.lit(1))
+    n = F.count(F.lit(1)).cast("double")
     salts = F.least(n, F.ceil(n * n / F.lit(float(max_pairs)))).cast("int")
     hot = right.groupBy(ARR_LABEL).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
-    hot_keys = hot.count()
-    if hot_keys == 0:
-        return left.join(right, ARR_LABEL, "left")
-    if hot_keys > MAX_HOT_KEYS:
-        raise ValueError(f"{hot_keys} hot ArrDelay values exceed {MAX_HOT_KEYS}")
-    hot = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     left_salted = left.join(hot, ARR_LABEL, "left").withColumn(
         "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")).cast("int"))

@@ -25,11 +25,6 @@ from pyspark.sql import functions as F
 from skylag.config import ARR_LABEL, CARRIER, DEP_LABEL, NUMERIC_FEATURES
 from skylag.functions.columns import month_start
 
-# Upper bound on (month, carrier) groups gathered on the driver.  Months come
-# from a calendar span and carriers are two-character codes, so real data stays
-# far below it; a larger count means the input is not what this job expects.
-MAX_STAT_GROUPS = 1_000_000
-
 
 def _stat_columns(features: Sequence[str], labels: Sequence[str]):
     """Aggregates of one (month, carrier) group: counts and sums of products."""
@@ -79,11 +74,8 @@ def walk_forward(
     values = features + labels
     nv = len(values)
     rows = clean.withColumn("month_start", month_start(date_col))
-    groups = rows.groupBy("month_start", carrier).agg(*_stat_columns(features, labels))
-    n_groups = groups.count()
-    if n_groups > MAX_STAT_GROUPS:
-        raise ValueError(f"{n_groups} (month, carrier) groups exceed {MAX_STAT_GROUPS}")
-    stats = groups.collect()
+    # Clean carriers are two-character codes, so the calendar bounds these groups, not the number of flights.
+    stats = rows.groupBy("month_start", carrier).agg(*_stat_columns(features, labels)).collect()
 
     months = sorted({r["month_start"] for r in stats})
     carriers = sorted({r[carrier] for r in stats})

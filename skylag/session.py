@@ -66,17 +66,6 @@ def write_and_reread(
     return spark.read.schema(df.schema).parquet(path).select(*df.columns), path
 
 
-def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and return the reread table.
-
-    Later steps then restart from the written table instead of recomputing
-    the whole plan when an executor is lost.  Unlike ``Dataset.checkpoint``,
-    the plan runs once: the write is the only job, and readers of the table
-    get Parquet's column pruning and filter pushdown.
-    """
-    return write_and_reread(df, name)[0]
-
-
 def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a folder written by :func:`write_and_reread` in this run.
 
@@ -93,24 +82,11 @@ def keep(df: DataFrame) -> DataFrame:
     """Keep a table that several later steps read, in memory and on local disk.
 
     A lost block is recomputed from lineage, so this suits tables whose plan is
-    cheap to rerun; for long plans use :func:`cut_lineage`.
+    cheap to rerun and whose files cannot change; for others use :func:`write_and_reread`.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-# Upper bound on the rows of a join side sent whole to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count is checked first; a larger side is returned unmarked and the
-    join shuffles both sides instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path`` and the path object itself."""
     jvm = spark.sparkContext._jvm

@@ -88,20 +88,6 @@ def read_table(
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the default parallelism of tasks.
-
-    A table stored as a few large unsplittable blocks (one Parquet row group,
-    say) scans in fewer tasks than the cluster has cores.  Steps with heavy
-    per-row work spread such a scan first; a table of many files is left as it
-    is, so on large inputs this adds nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet path of table ``name`` in a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -82,7 +82,7 @@ def test_merge_reads_only_the_months_a_batch_touches(spark, small_dir, tmp_path)
 def test_scoring_reads_only_test_rows_without_a_shuffle(spark, small_dir):
     from skylag.plans.delay_job import run_delay_job
 
-    run = run_delay_job(read_raw_feed(spark, small_dir), read_flights(spark, small_dir), lineage="checkpoint")
+    run = run_delay_job(read_raw_feed(spark, small_dir), read_flights(spark, small_dir))
     try:
         text = plan(run.predictions)
         assert "Exchange" not in text
