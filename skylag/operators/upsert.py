@@ -6,11 +6,11 @@ on batching or order).  It is one hash aggregation: a flight has only a few
 deliveries, so no key is hot.
 
 ``merge_latest`` applies a batch to a stored table.  The table is partitioned
-by flight month, and only the months the batch touches are read (dynamic
-partition pruning on the month) and rewritten (dynamic partition overwrite).
-The merged months are first written to a staging folder, so the rewrite never
-reads the files it replaces.  Merging a batch twice changes nothing, which
-makes a merge that was stopped midway safe to run again.
+by flight month, and only the months the batch touches are rewritten (dynamic
+partition overwrite).  The merged months are first written to a staging folder,
+so the rewrite never reads the files it replaces.  Merging a batch twice changes
+nothing.  A merge that is stopped while it replaces months can lose their
+earlier rows.
 """
 
 from __future__ import annotations
