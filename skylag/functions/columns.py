@@ -11,20 +11,24 @@ from pyspark.sql import functions as F
 
 from skylag.config import SPLIT_SEED
 
-# White space trimmed from delay text before it is read as a number.
+# White space trimmed from delay and carrier text.
 _WHITE_SPACE = " \t\n\u000b\f\r"
 
 # Delay text that stands for "no value" once trimmed, compared without case.
 MISSING_DELAY_WORDS = ("", "na", "n/a", "null")
 
 # A clean carrier code: two ASCII upper-case letters or digits.
-_CARRIER_CODE = r"^[A-Z0-9]{2}$"
+_CARRIER_CODE = r"\A[A-Z0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _trimmed(text: str | Column) -> Column:
+    return F.btrim(_col(text), F.lit(_WHITE_SPACE))
+
+
 def delay_minutes(text: str | Column) -> Column:
     """Delay text as whole minutes; NULL unless it is a 32-bit integer.
 
@@ -35,15 +39,16 @@ def delay_minutes(text: str | Column) -> Column:
     # within 32 bits, but also drops any control character at either end;
     # trimming white space ourselves and refusing other control characters at
     # the ends keeps the rule exact without a regular expression.
-    t = F.btrim(_col(text), F.lit(_WHITE_SPACE))
-    clean_ends = (F.substring(t, 1, 1) > F.lit(" ")) & (F.substring(t, -1, 1) > F.lit(" "))
+    t = _trimmed(text)
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
+    clean_ends = (first > F.lit(" ")) & (last > F.lit(" ")) & (first != F.lit("\u007f")) & (last != F.lit("\u007f"))
     return F.when(clean_ends, t.try_cast("int"))
 
 
 def delay_is_missing(text: str | Column) -> Column:
     """True for delay text that means "no value": NULL, empty, NA, N/A or null."""
     t = _col(text)
-    return t.isNull() | F.lower(F.trim(t)).isin(*MISSING_DELAY_WORDS)
+    return t.isNull() | F.lower(_trimmed(t)).isin(*MISSING_DELAY_WORDS)
 
 
 def delay_is_readable(text: str | Column) -> Column:
@@ -53,13 +58,13 @@ def delay_is_readable(text: str | Column) -> Column:
 
 def normalized_carrier(text: str | Column) -> Column:
     """The carrier code the text stands for: trimmed, upper-cased, NULL unless clean."""
-    code = F.upper(F.trim(_col(text)))
+    code = F.upper(_trimmed(text))
     return F.when(code.rlike(_CARRIER_CODE), code)
 
 
 def trimmed_carrier(text: str | Column) -> Column:
     """Carrier text trimmed of white space and upper-cased; NULL stays NULL."""
-    return F.upper(F.trim(_col(text)))
+    return F.upper(_trimmed(text))
 
 
 def is_clean_carrier(text: str | Column) -> Column:

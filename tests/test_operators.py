@@ -10,7 +10,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from skylag.functions.columns import delay_minutes, iso_weekday, normalized_carrier, split_bucket
+from skylag.functions.columns import (
+    delay_is_missing,
+    delay_minutes,
+    is_clean_carrier,
+    iso_weekday,
+    normalized_carrier,
+    split_bucket,
+)
 from skylag.operators import audits, cleaning, reports, validation
 from skylag.operators.modeling import EmptyInputError, apply_carrier_index, fit_carrier_index
 from skylag.operators.scoring import flag_against, flag_against_mean
@@ -89,6 +96,15 @@ def test_join_mean_without_the_join(spark):
     assert direct == pytest.approx(12.0)
 
 
+def test_white_space_and_control_characters_around_text(spark):
+    # Made-up feed text with tabs, line breaks and a DEL character.
+    rows = spark.createDataFrame([("\taa\n", "15\u007f", "\tNA\n"), ("AA\n", "\t15\n", "x")], "carrier string, delay string, word string")
+    got = rows.select(
+        normalized_carrier("carrier"), is_clean_carrier("carrier"), delay_minutes("delay"), delay_is_missing("word")
+    ).collect()
+    assert [tuple(r) for r in got] == [("AA", False, None, True), ("AA", False, 15, False)]
+
+
 def test_carrier_index_orders_by_count_then_code(spark):
     df = spark.createDataFrame([("b",), ("a",), ("z",), ("z",)], "Carrier string")
     model = fit_carrier_index(df)

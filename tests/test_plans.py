@@ -64,7 +64,6 @@ def test_report_scans_read_only_the_columns_they_use(spark, small_dir):
 def test_merge_reads_only_the_months_a_batch_touches(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
 
-    from skylag.functions.columns import month_start
     from skylag.operators import upsert
     from skylag.operators.validation import validate_feed
 
@@ -72,11 +71,10 @@ def test_merge_reads_only_the_months_a_batch_touches(spark, small_dir, tmp_path)
     path = str(tmp_path / "table")
     upsert.merge_latest(spark, valid, path)
     batch = valid.where(F.col("FlightDate") < "2024-02-15")
-    months = batch.select(month_start("FlightDate").alias(upsert.PARTITION)).distinct()
-    existing = spark.read.schema(upsert.STORED_SCHEMA).parquet(path)
-    touched = existing.join(months, upsert.PARTITION, "left_semi")
-    assert "dynamicpruning" in plan(touched)
-    assert touched.select(upsert.PARTITION).distinct().count() == 2
+    merged, months = upsert.merged_months(spark, batch, path)
+    assert sorted(months) == ["2024-01", "2024-02"]
+    stored = [f for f in merged.inputFiles() if f"{path}/" in f]
+    assert stored and {f.split(f"{upsert.MONTH}=")[1].split("/")[0] for f in stored} == set(months)
 
 
 def test_scoring_reads_only_test_rows_without_a_shuffle(spark, small_dir):

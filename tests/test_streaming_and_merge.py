@@ -12,10 +12,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from skylag.operators import cleaning
+from skylag.operators import cleaning, upsert
 from skylag.operators.upsert import latest_per_flight, merge_latest, read_flight_table
 from skylag.operators.validation import validate_feed
-from skylag.sources.feeds import read_airports, read_raw_feed
+from skylag.sources.feeds import TYPED_FEED_SCHEMA, read_airports, read_raw_feed
 from skylag.streaming import raw_stream
 
 SLICES = 4
@@ -188,3 +188,33 @@ def test_watermark_closes_days_and_drops_later_records(spark, tmp_path):
         op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p.get("stateOperators", [])
     )
     assert dropped == 1
+
+
+def test_merge_stopped_before_publishing_keeps_every_earlier_row(spark, small_dir, tmp_path, monkeypatch):
+    valid, _ = validate_feed(read_raw_feed(spark, small_dir), read_airports(spark, small_dir))
+    first, second = valid.where("FlightNum % 2 = 0"), valid.where("FlightNum % 2 = 1")
+    table = str(tmp_path / "table")
+    merge_latest(spark, first, table)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_latest(spark, second, table)
+    kept, expected = read_flight_table(spark, table), latest_per_flight(first)
+    assert kept.count() == expected.count() and kept.exceptAll(expected).isEmpty()
+    merge_latest(spark, second, table)
+    whole, expected = read_flight_table(spark, table), latest_per_flight(valid)
+    assert whole.count() == expected.count() and whole.exceptAll(expected).isEmpty()
+
+
+def test_merge_keeps_undated_flights_and_accepts_an_empty_batch(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, 1, "AA", 7, 1, 2, 0, 0, None, None)], TYPED_FEED_SCHEMA)
+    merge_latest(spark, rows.limit(0), table)
+    assert read_flight_table(spark, table).isEmpty()
+    merge_latest(spark, rows, table)
+    merge_latest(spark, rows, table)
+    assert read_flight_table(spark, table).collect() == rows.collect()
