@@ -49,6 +49,7 @@ from skylag.plans.refresh import (
     refresh_predictions,
     score_flights,
 )
+from skylag.plans.refresh_replay import extend_history, replay_refreshes
 from skylag.plans.walk_forward import walk_forward
 from skylag.session import scratch_path
 from skylag.sources.feeds import read_flights, read_raw_feed, read_scheduled
@@ -355,6 +356,12 @@ def daily_refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.metrics
 
 
+def refresh_history_report(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Row counts and test errors of every daily refresh so far, kept in the folder ``history`` (default: a new one)."""
+    raw, curated = _feeds(spark, data_dir)
+    return extend_history(replay_refreshes(raw, curated), history or scratch_path(spark, "refresh-history"))
+
+
 def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected predictions written as one headed CSV file, then read back with inferred types."""
     raw, curated = _feeds(spark, data_dir)
