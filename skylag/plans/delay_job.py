@@ -244,47 +244,55 @@ def joined_arrival_mean(scored: DataFrame, left: str = "pred_dep", right: str =
 
 
 # Joined rows one task may produce for a single ArrDelay value.  A value held
-# by n test rows yields n² rows; above this, its left rows are split into
-# salted groups, each joined with a copy of the value's right rows.
+# by n test rows yields n² rows; above this, both sides of the value are split
+# into groups, and every pair of groups is joined on its own.
 MAX_PAIRS_PER_TASK = 5_000_000
 
+
 def join_on_arrival(
     left: DataFrame, right: DataFrame, max_pairs: int = MAX_PAIRS_PER_TASK
 ) -> DataFrame:
-    """Left join of ``left`` and ``right`` on ``ArrDelay``, with hot values split.
+    """Join of ``left`` and ``right`` on ``ArrDelay``, with hot values split.
 
     ``right`` must hold every key of ``left`` with the same row count (the two
-    sides are scorings of the same rows).  A value with n rows gets
-    ``s = min(n, ceil(n² / max_pairs))`` salts: each left row takes one salt from
-    a hash of its values and the right rows are copied once per salt, so no
-    task produces more than about ``max_pairs`` rows for one value.  Values
-    below the bound are joined as they are.
+    sides are scorings of the same rows).  A value with n rows has
+    ``g = ceil(n / sqrt(max_pairs))`` groups on each side.  A hash of a row's
+    values picks its group, and the row is copied once for each group of the
+    other side.  So about ``max_pairs`` rows come from each pair of groups, and
+    2·n·g copied rows are shuffled for n² joined ones.
     """
-    n = F.count(F.lit(1)).cast("double")
-    salts = F.least(n, F.ceil(n * n / F.lit(float(max_pairs)))).cast("int")
-    hot = right.groupBy(ARR_LABEL).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    left_salted = left.join(hot, ARR_LABEL, "left").withColumn(
-        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")).cast("int"))
+    groups = F.ceil(F.count(F.lit(1)) / F.sqrt(F.lit(float(max_pairs)))).cast("int")
+    hot = right.groupBy(ARR_LABEL).agg(groups.alias("_groups")).where(F.col("_groups") > 1)
+    return (
+        _in_groups(left, hot, own="_left", other="_right")
+        .join(_in_groups(right, hot, own="_right", other="_left"), [ARR_LABEL, "_left", "_right"])
+        .drop("_left", "_right")
     )
-    right_salted = right.join(hot, ARR_LABEL, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+
+
+def _in_groups(rows: DataFrame, hot: DataFrame, own: str, other: str) -> DataFrame:
+    """``rows`` with their group ``own``, copied once for each group ``other``."""
+    groups = F.coalesce("_groups", F.lit(1))
+    return (
+        rows.join(hot, ARR_LABEL, "left")
+        .withColumn(own, F.pmod(F.xxhash64(*rows.columns), groups).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), groups - 1)))
+        .drop("_groups")
     )
-    joined = left_salted.drop("_salts").join(right_salted.drop("_salts"), [ARR_LABEL, "_salt"], "left")
-    return joined.drop("_salt")
 
 
 def _join_on_arrival(scored: DataFrame, direction: str) -> tuple[DataFrame, float | None]:
     """The job's many-to-many join of the two predictions on ``ArrDelay``.
 
     Every left row pairs with every right row of equal ``ArrDelay``, so a key
-    held by n rows gives n² rows.  Hot keys are salted (see
+    held by n rows gives n² rows.  Hot keys are split (see
     :func:`join_on_arrival`); the mean is found without computing the join.
     """
     left = scored.select(
         ARR_LABEL, "FlightNum", "OriginAirportID", "DestAirportID", DEP_LABEL, "FlightDate", "pred_dep"
     )
-    right = scored.select(ARR_LABEL, "pred_arr")
+    # Rows of one value share nearly the same prediction; the whole row's hash tells them apart.
+    right = scored.select(ARR_LABEL, "pred_arr", F.xxhash64(*scored.columns).alias("_row"))
     joined = join_on_arrival(left, right)
     with_total = add_total(joined, "pred_dep", "pred_arr", "pred_total")
     mean_total = joined_arrival_mean(scored)

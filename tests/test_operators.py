@@ -232,3 +232,14 @@ def test_fitting_rejects_missing_feature_values(spark):
     df = spark.createDataFrame([(1.0, 2.0), (None, 3.0), (2.0, 5.0)], "x double, y double")
     with pytest.raises((PySparkException, Py4JJavaError)):
         fit_linear_model(df, ["x"], "y")
+
+
+def test_hot_arrival_value_copies_few_rows(spark):
+    from skylag.plans.delay_job import _in_groups
+
+    rows = spark.range(1000).select(F.lit(60).alias("ArrDelay"), F.col("id").alias("FlightNum"))
+    hot = spark.createDataFrame([(60, 10)], "ArrDelay int, _groups int")
+    copied = _in_groups(rows, hot, own="_left", other="_right")
+    assert copied.count() == 10_000
+    sizes = [r["count"] for r in copied.groupBy("_left", "_right").count().collect()]
+    assert len(sizes) == 100 and max(sizes) < 200
