@@ -34,11 +34,20 @@ ENTROPY_KINDS = (
     ("entropy_text", r"[A-Za-z0-9+/_=-]{20,}", "[G-Zg-z]", 3.9),
 )
 # Strings that look random but are public by nature: UUIDs, checksums with their
-# algorithm's name, runs of the alphabet or the digits, examples and file paths.
+# algorithm's name, runs of the alphabet or the digits, and examples.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-    r"|^(?:md5|sha1|sha256|sha384|sha512)-|abcdefghij|0123456789|example|^/|/[^/]*/[^/]*/"
+    r"|^(?:md5|sha1|sha256|sha384|sha512)-|abcdefghij|0123456789|example"
 )
+# File paths and addresses have slashes like these and a word among their names.
+# Base64 has the slashes too, but hardly ever a whole word between two signs.
+_PATH_SLASHES = r"^/|/[^/]*/[^/]*/"
+_WORD = r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]{3,}+[0-9]*+|[A-Z]{4,}+)(?![A-Za-z0-9])"
+# A name of three characters or more that consists of words and numbers.
+_NAME_PART = r"(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++|[a-z])?[0-9]*+"
+_PLAIN_NAME = rf"(?=[^/]{{3}}){_NAME_PART}(?:[+_=-]{_NAME_PART})*+(?![^/])"
+# What stands between plain names, with the slashes inside it.
+_BETWEEN_NAMES = rf"(?<![^/])(?!{_PLAIN_NAME})[^/]++(?:/++(?!{_PLAIN_NAME})[^/]++)*+"
 MASK = "[SECRET]"
 
 _FOUND = "array<struct<start:int,end:int,match:string,part:string>>"
@@ -114,6 +123,22 @@ def _spans(found: Column, kind: str, rank: int) -> Column:
     ).cast(_SPANS)
 
 
+def _without_names(found: Column) -> Column:
+    """Matches that are paths are replaced by what they hold between plain names; all others stay whole."""
+
+    def pieces(x: Column) -> Column:
+        inner = F.transform(
+            _matches(x["match"], _BETWEEN_NAMES),
+            lambda y: F.struct(
+                (x["start"] + y["start"]).alias("start"), (x["start"] + y["end"]).alias("end"), y["match"].alias("match"), y["part"].alias("part")
+            ),
+        )
+        path = x["match"].rlike(_PATH_SLASHES) & x["match"].rlike(_WORD)
+        return F.when(path, inner.cast(_FOUND)).otherwise(F.array(x).cast(_FOUND))
+
+    return F.flatten(F.transform(found, pieces))
+
+
 def _looks_random(letters: str, bits: float) -> Callable[[Column], Column]:
     def test(found: Column) -> Column:
         string = found["match"]
@@ -129,13 +154,14 @@ def secret_spans(text: Column) -> Column:
     Places are code points, the end exclusive.  A NULL text has none.  The base
     kinds are always reported; a string of one of the entropy classes needs a
     letter, a digit and a window that is random enough, and must not be on the
-    list of allowed forms.
+    list of allowed forms.  Of a path, only the parts between plain names count.
     """
     text = F.coalesce(text, F.lit(""))
     assigned = F.filter(_matches(text, _ASSIGN, 1), lambda x: F.length(x["part"]) >= _ASSIGNED_CHARS)
     kinds = [_spans(assigned, "assign", 0), _spans(_matches(text, _ACCESS), "access", 1), _spans(_matches(text, _HEX), "hex", 2)]
     for kind, pattern, letters, bits in ENTROPY_KINDS:
-        kinds.append(_spans(F.filter(_matches(text, pattern), _looks_random(letters, bits)), kind, len(kinds)))
+        found = _without_names(_matches(text, pattern))
+        kinds.append(_spans(F.filter(found, _looks_random(letters, bits)), kind, len(kinds)))
     return F.array_sort(F.concat(*kinds))
 
 
