@@ -9,7 +9,7 @@ expressions inside one scan.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +28,21 @@ BASE_KINDS = ("assign", "access", "hex")
 WINDOW = 20
 # Kind, its character class as a candidate pattern, the letters a candidate must
 # hold besides a digit, and the least bits per character of some window.  A window of 20 different characters has 4.32 bits,
-# one of random hexadecimal digits about 3.3.
+# one of random hexadecimal digits about 3.3.  These hold for candidates of any form.
 ENTROPY_KINDS = (
     ("entropy_hex", r"[0-9A-Fa-f]{20,}", "[A-Fa-f]", 3.0),
     ("entropy_text", r"[A-Za-z0-9+/_=-]{20,}", "[G-Zg-z]", 3.9),
 )
+# Parts of an entropy_text candidate in one alphabet, and the least bits of a window.
+# About one in a hundred random windows over the alphabet has less: base32 and
+# capitals with digits, small letters with digits, both cases with digits, base64.
+# A part with a whole word in it has to reach the bits of its kind.
+ALPHABETS = (
+    (r"[A-Z0-9]{20,}", 3.3),
+    (r"[a-z0-9]{20,}", 3.4),
+    (r"[A-Za-z0-9]{20,}", 3.6),
+    (r"[A-Za-z0-9+/_-]{20,}", 3.6),
+)
 # Strings that look random but are public by nature: UUIDs, checksums with their
 # algorithm's name, runs of the alphabet or the digits, and examples.
 ALLOWED = (
@@ -139,11 +149,20 @@ def _without_names(found: Column) -> Column:
     return F.flatten(F.transform(found, pieces))
 
 
-def _looks_random(letters: str, bits: float) -> Callable[[Column], Column]:
+def _looks_random(letters: str, bits: float, alphabets: Sequence[tuple[str, float]] = ()) -> Callable[[Column], Column]:
+    def mixed(string: Column) -> Column:
+        return string.rlike("[0-9]") & string.rlike(letters)
+
+    def part_test(least: float) -> Callable[[Column], Column]:
+        return lambda part: F.when(mixed(part) & ~part.rlike(_WORD), most_even_window(part) >= least).otherwise(F.lit(False))
+
     def test(found: Column) -> Column:
         string = found["match"]
-        mixed = string.rlike("[0-9]") & string.rlike(letters) & ~string.rlike(ALLOWED)
-        return F.when(mixed, most_even_window(string) >= bits).otherwise(F.lit(False))
+        random = most_even_window(string) >= bits
+        for pattern, least in alphabets:
+            parts = F.regexp_extract_all(string, F.lit(pattern), F.lit(0))
+            random = F.when(random, F.lit(True)).otherwise(F.exists(parts, part_test(least)))
+        return F.when(mixed(string) & ~string.rlike(ALLOWED), random).otherwise(F.lit(False))
 
     return test
 
@@ -160,8 +179,9 @@ def secret_spans(text: Column) -> Column:
     assigned = F.filter(_matches(text, _ASSIGN, 1), lambda x: F.length(x["part"]) >= _ASSIGNED_CHARS)
     kinds = [_spans(assigned, "assign", 0), _spans(_matches(text, _ACCESS), "access", 1), _spans(_matches(text, _HEX), "hex", 2)]
     for kind, pattern, letters, bits in ENTROPY_KINDS:
+        alphabets = ALPHABETS if kind == "entropy_text" else ()
         found = _without_names(_matches(text, pattern))
-        kinds.append(_spans(F.filter(found, _looks_random(letters, bits)), kind, len(kinds)))
+        kinds.append(_spans(F.filter(found, _looks_random(letters, bits, alphabets)), kind, len(kinds)))
     return F.array_sort(F.concat(*kinds))
 
 
