@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.llm.vector_blocks import (
@@ -54,7 +54,7 @@ def _tiles(batches: Iterator[pa.RecordBatch], block: dict) -> Iterator[tuple]:
     """Vector length, first query's place, a mask for pairs of different rows, ids and partial scores, tile by tile."""
     for batch in batches:
         for _, ids, matrix in matrices(batch.column("vec_id"), batch.column("vector")):
-            query_ids, queries = block.get(matrix.shape[1], (np.empty(0, np.int64), None))
+            _, query_ids, queries = block.get(matrix.shape[1], (None, np.empty(0, np.int64), None))
             for at in range(0, len(ids), ROWS_AT_ONCE):
                 for q in range(0, len(query_ids), QUERIES_AT_ONCE):
                     part, asked = slice(at, at + ROWS_AT_ONCE), slice(q, q + QUERIES_AT_ONCE)
@@ -63,14 +63,15 @@ def _tiles(batches: Iterator[pa.RecordBatch], block: dict) -> Iterator[tuple]:
 
 
 def _rows(best: dict[int, BestLists], block: dict) -> Iterator[pa.RecordBatch]:
-    for n, (query_ids, _) in block.items():
-        columns = [pa.array(query_ids[best[n].query]), pa.array(best[n].id), pa.array(-best[n].score)]
-        yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+    for n, (numbers, query_ids, _) in block.items():
+        asked = best[n].query
+        columns = [pa.array(numbers[asked]), pa.array(query_ids[asked]), pa.array(best[n].id), pa.array(-best[n].score)]
+        yield pa.RecordBatch.from_arrays(columns, ["query", "query_id", "vec_id", "score"])
 
 
 def _gather(batches: Iterator[pa.RecordBatch], block: dict, k: int) -> Iterator[pa.RecordBatch]:
     """Phase one: totals of the vectors that lead some slice of this task's share."""
-    best = {n: BestLists(len(ids), k, np.int64) for n, (ids, _) in block.items()}
+    best = {n: BestLists(len(ids), k, np.int64) for n, (_, ids, _) in block.items()}
     for n, q, other, ids, parts in _tiles(batches, block):
         leads = np.zeros(other.shape, bool)
         for scores in parts:
@@ -83,9 +84,9 @@ def _gather(batches: Iterator[pa.RecordBatch], block: dict, k: int) -> Iterator[
 
 def _collect(batches: Iterator[pa.RecordBatch], block: dict, k: int, cutoffs: dict[int, int]) -> Iterator[pa.RecordBatch]:
     """Phases two and three: vectors with an equal share of the cutoff in some slice, and their exact totals."""
-    best = {n: BestLists(len(ids), k, np.int64) for n, (ids, _) in block.items()}
+    best = {n: BestLists(len(ids), k, np.int64) for n, (_, ids, _) in block.items()}
     # A query with fewer than k gathered totals has no cutoff: every vector counts.
-    limits = {n: np.array([cutoffs.get(int(i), -np.inf) for i in ids], float) for n, (ids, _) in block.items()}
+    limits = {n: np.array([cutoffs.get(int(i), -np.inf) for i in numbers], float) for n, (numbers, _, _) in block.items()}
     for n, q, other, ids, parts in _tiles(batches, block):
         cutoff = limits[n][q : q + other.shape[1]]
         share = np.nextafter(cutoff / SLICES, -np.inf)
@@ -103,23 +104,23 @@ def best_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataF
     """Every query's ``k`` highest inner products as ``query_id``, ``rank``, ``vec_id`` and ``score`` (long).
 
     Both tables have ``vec_id`` and ``vector`` with whole numbers as components.
-    A query's own row is no candidate; ties go to the smaller id.  Vectors meet
+    Rows with a query's id are no candidates; ties go to the smaller id.  Copies
+    of a row count once, as queries and as candidates; an id with several
+    vectors gets a list for each.  Vectors meet
     only vectors of their own length.  Scores beyond 64 bits are shown as the
     nearest long.  Queries are taken in bounded blocks, two passes over the
     vectors for each.
     """
     spark, found = vectors.sparkSession, []
-    schema = "query_id long, vec_id long, score long"
+    schema = "query long, query_id long, vec_id long, score long"
     for block in query_blocks(queries):
         lists = vectors.mapInArrow(lambda batches, block=block: _gather(batches, block, k), schema)
-        order = Window.partitionBy("query_id").orderBy(F.col("score").desc())
-        kth = lists.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-        kth = kth.groupBy("query_id").agg(F.min("score").alias("score"), F.count(F.lit(1)).alias("n"))
-        cutoffs = {row["query_id"]: row["score"] for row in kth.filter(F.col("n") == k).collect()}
+        kth = first_ranks(lists, k, "largest").groupBy("query").agg(F.min("score").alias("score"), F.count(F.lit(1)).alias("n"))
+        cutoffs = {row["query"]: row["score"] for row in kth.filter(F.col("n") == k).collect()}
         hits = vectors.mapInArrow(
             lambda batches, block=block, cutoffs=cutoffs: _collect(batches, block, k, cutoffs), schema
         )
-        found.append(write_and_reread(first_ranks(hits, k, "largest"), "products")[1])
+        found.append(write_and_reread(first_ranks(hits, k, "largest").drop("query"), "products")[1])
     schema = "query_id long, rank int, vec_id long, score long"
     return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 

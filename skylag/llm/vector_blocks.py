@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylag.session import write_and_reread
+
 # Queries that one pass over the corpus answers; this bounds what is sent to every task.
 QUERIES_PER_PASS = 4096
 # Corpus vectors and queries compared at once.
@@ -39,19 +41,22 @@ def matrices(ids: pa.Array, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.
         yield rows, ids.to_numpy(zero_copy_only=False)[rows], values.reshape(len(rows), length)
 
 
-def query_blocks(queries: DataFrame, size: int = QUERIES_PER_PASS) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """The queries in blocks of about ``size``; each maps a vector length to ids and a matrix.
+def query_blocks(queries: DataFrame, size: int = QUERIES_PER_PASS) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The different queries in blocks of about ``size``; each maps a vector length to numbers, ids and a matrix.
 
-    Only one block at a time reaches the driver.
+    Rows with the same ``vec_id`` and ``vector`` are one query.  An id with
+    several vectors is several queries, told apart by their numbers in the
+    block.  Only one block at a time reaches the driver.
     """
+    queries, _ = write_and_reread(queries.select("vec_id", "vector").distinct(), "queries")
     blocks = -(-queries.count() // size)
     for block in range(blocks):
-        part = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        yield {m.shape[1]: (ids, m) for _, ids, m in matrices(part.column("vec_id"), part.column("vector"))}
+        part = queries.filter(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)) == block).toArrow()
+        yield {m.shape[1]: (numbers, ids, m) for numbers, ids, m in matrices(part.column("vec_id"), part.column("vector"))}
 
 
 class BestLists:
-    """The ``k`` best (score, id) of every query so far; smaller scores are better, then smaller ids."""
+    """The ``k`` best different (score, id) of every query so far; smaller scores are better, then smaller ids."""
 
     def __init__(self, queries: int, k: int, dtype: type = np.float64):
         self.k = k
@@ -65,6 +70,9 @@ class BestLists:
         score = np.concatenate([self.score, score])
         order = np.lexsort((ids, score, query))
         query, score, ids = query[order], score[order], ids[order]
+        new = np.ones(len(query), bool)
+        new[1:] = (query[1:] != query[:-1]) | (score[1:] != score[:-1]) | (ids[1:] != ids[:-1])
+        query, score, ids = query[new], score[new], ids[new]
         starts = np.searchsorted(query, query)
         rank = np.arange(len(query)) - starts
         keep = rank < self.k
@@ -74,11 +82,14 @@ class BestLists:
 
 
 def first_ranks(found: DataFrame, k: int, best_first: str) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of every query's ``k`` best rows.
+    """``query``, ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of every query's ``k`` best different rows.
 
-    Tasks that found them hold ``k`` rows per query at most, so the window stays small.
+    ``query`` is the query's number in its block.  Tasks that found them hold ``k`` rows per query at most, so the window stays small.
     """
     score = F.col("score").desc() if best_first == "largest" else F.col("score").asc()
-    order = Window.partitionBy("query_id").orderBy(score, F.col("vec_id").asc())
-    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    order = Window.partitionBy("query").orderBy(score, F.col("vec_id").asc())
+    # Copies of a row share its rank; the first of them stays.
+    last = F.lag(F.struct("score", "vec_id")).over(order)
+    ranked = found.withColumns({"rank": F.dense_rank().over(order), "_copy": last.eqNullSafe(F.struct("score", "vec_id"))})
+    ranked = ranked.filter((F.col("rank") <= k) & ~F.col("_copy"))
+    return ranked.select("query", "query_id", "rank", "vec_id", "score")

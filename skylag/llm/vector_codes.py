@@ -97,9 +97,10 @@ def _search(
     middle = norm**2 + length**2 - 2 * norm * length * estimate
     margin = 2 * norm * length * error + 1e-6 * (norm**2 + length**2)
     upper = middle + margin
-    if len(vec_ids) > best.k:
-        # One of the k + 1 smallest may be the query itself.
-        reach = np.partition(upper, best.k, axis=0)[best.k]
+    different = np.unique(vec_ids, return_index=True)[1]
+    if len(different) > best.k:
+        # One of the k + 1 smallest may be the query itself; copies of a row count once.
+        reach = np.partition(upper if len(different) == len(vec_ids) else upper[different], best.k, axis=0)[best.k]
     else:
         reach = upper.max(axis=0)
     reach = np.minimum(reach, best.worst[first : first + len(ids)] ** 2 * (1 + 1e-9))
@@ -115,32 +116,34 @@ def _search(
 def nearest(index: DataFrame, means: dict[int, np.ndarray], queries: DataFrame, k: int) -> DataFrame:
     """Every query's ``k`` nearest indexed vectors by Euclidean distance, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``queries`` are rows of the index; a query's own row is no candidate, and
-    ties go to the smaller id.  Distances are exact, the choice of what to
+    ``queries`` are rows of the index; rows with a query's id are no candidates,
+    and ties go to the smaller id.  Copies of a row count once, as queries and as
+    candidates; an id with several vectors gets a list for each.  Distances are exact, the choice of what to
     compare rests on the codes.  Vectors meet only vectors of their own length.
     """
     spark, found = index.sparkSession, []
     for block in query_blocks(queries.select("vec_id", "vector")):
 
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            best = {n: BestLists(len(ids), k) for n, (ids, _) in block.items()}
+            best = {n: BestLists(len(ids), k) for n, (_, ids, _) in block.items()}
             for batch in batches:
                 for rows, _, matrix in matrices(batch.column("vec_id"), batch.column("vector")):
                     n = matrix.shape[1]
                     for at in range(0, len(rows) if n in block else 0, ROWS_AT_ONCE):
                         part = batch.take(pa.array(rows[at : at + ROWS_AT_ONCE]))
-                        ids, vectors = block[n]
+                        _, ids, vectors = block[n]
                         for q in range(0, len(ids), QUERIES_AT_ONCE):
                             asked = slice(q, q + QUERIES_AT_ONCE)
                             _search(part, vectors[asked], ids[asked], means[n], best[n], q)
-            for n, (ids, _) in block.items():
+            for n, (numbers, ids, _) in block.items():
+                asked = best[n].query
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[best[n].query]), pa.array(best[n].id), pa.array(best[n].score)],
-                    ["query_id", "vec_id", "score"],
+                    [pa.array(numbers[asked]), pa.array(ids[asked]), pa.array(best[n].id), pa.array(best[n].score)],
+                    ["query", "query_id", "vec_id", "score"],
                 )
 
-        hits = index.mapInArrow(search, "query_id long, vec_id long, score double")
-        found.append(write_and_reread(first_ranks(hits, k, "smallest"), "nearest")[1])
+        hits = index.mapInArrow(search, "query long, query_id long, vec_id long, score double")
+        found.append(write_and_reread(first_ranks(hits, k, "smallest").drop("query"), "nearest")[1])
     schema = "query_id long, rank int, vec_id long, score double"
     return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 

@@ -66,3 +66,19 @@ def test_few_vectors(spark, rows):
         inner_products.best_products_of(table, "vec_id", "embedding", 100, 10, 1024),
     ):
         assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found.collect()] == [(0, 1, 3)] * (len(rows) > 1)
+
+
+def test_copies_of_rows_count_once_and_every_vector_of_an_id_is_asked(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(draw.standard_normal((300, 8)).astype(np.float32))]
+    other = (100, draw.standard_normal(8).astype(np.float32).tolist(), 0)
+    once = spark.createDataFrame([*rows, other], SCHEMA)
+    copied = spark.createDataFrame([*rows * 2, *rows[:1] * 12, other], SCHEMA).repartition(3)
+    for search in (
+        lambda t: vector_codes.nearest_neighbours(t, "vec_id", "embedding", 100, 10),
+        lambda t: inner_products.best_products_of(t, "vec_id", "embedding", 100, 10, 1024),
+    ):
+        found = sorted((r["query_id"], r["rank"], r["vec_id"], round(r["score"], 9)) for r in search(copied).collect())
+        assert found == sorted((r["query_id"], r["rank"], r["vec_id"], round(r["score"], 9)) for r in search(once).collect())
+        assert [q for q, *_ in found] == [0] * 10 + [100] * 20 + [200] * 10
+        assert len({i for q, _, i, _ in found if q == 0}) == 10
