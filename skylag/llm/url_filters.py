@@ -23,6 +23,9 @@ _CANONICAL = r"(?is)\srel\s*=\s*[\"']?[^\"'>]*\bcanonical\b"
 _HREF = r"(?is)\shref\s*=\s*[\"']?([^\"'\s>]+)"
 _REFRESH = r"(?is)\shttp-equiv\s*=\s*[\"']?refresh\b"
 _REFRESH_URL = r"(?is)\burl\s*=\s*'?([^\"'\s>]+)"
+# Signs of addresses that HTML may write as character references; the ampersand
+# comes last, so nothing is decoded twice.
+_REFERENCES = (("/", "#0*47|#x0*2f"), (":", "#0*58|#x0*3a"), ("=", "#0*61|#x0*3d"), ("?", "#0*63|#x0*3f"), ("&", "amp|#0*38|#x0*26"))
 
 
 class Rule(NamedTuple):
@@ -61,6 +64,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def _decoded(link: Column) -> Column:
+    for sign, names in _REFERENCES:
+        link = F.regexp_replace(link, f"(?i)&(?:{names});", sign)
+    return link
+
+
 def page_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     """``source`` and ``target`` URLs of every canonical link and page refresh in the HTML.
 
@@ -71,7 +80,7 @@ def page_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     link = F.when(F.col("tag").rlike(_CANONICAL), F.regexp_extract("tag", _HREF, 1)).when(
         F.col("tag").rlike(_REFRESH), F.regexp_extract("tag", _REFRESH_URL, 1)
     )
-    found = found.select("source", link.alias("link")).filter("link <> ''")
+    found = found.select("source", _decoded(link).alias("link")).filter("link <> ''")
     scheme = F.regexp_extract("source", r"(?s)^(.*?:)//", 1)
     site = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_replace(path_of(F.col("source")), r"[^/]*$", "")
@@ -84,9 +93,23 @@ def page_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     return found.select("source", target.alias("target"))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments resolved."""
+
+    def step(kept: Column, x: Column) -> Column:
+        parent = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(x == ".", kept).when(x == "..", parent).otherwise(F.concat(kept, F.array(x)))
+
+    # The path starts with a slash; one that ends in dots names a folder.
+    names = F.split(F.substring(path, 2, 2**31 - 1), "/", -1)
+    names = F.when(path.rlike(r"/\.\.?$"), F.concat(names, F.array(F.lit("")))).otherwise(names)
+    kept = F.aggregate(names, F.array().cast("array<string>"), step)
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"))).otherwise(path)
+
+
 def _address(url: Column) -> Column:
-    """What is left of a URL without scheme and fragment, which never name another page."""
-    return F.concat(F.lit("://"), host_of(url), _part(url, 2), _part(url, 3))
+    """What is left of a URL without scheme, fragment and dot segments, which never name another page."""
+    return F.concat(F.lit("://"), host_of(url), _without_dots(_part(url, 2)), _part(url, 3))
 
 
 def judge_pages(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
