@@ -17,17 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-# Bounds of the training sample: texts per language, languages (the most
-# frequent), landmark texts per language and n-grams (the most frequent).
+# Bounds of the model: sampled texts per language, landmark texts per language
+# and in all, and n-grams (the most frequent).  Every language is learned; many
+# languages share the landmarks.
 SAMPLE_PER_LANGUAGE = 300
-MAX_LANGUAGES = 200
 LANDMARKS_PER_LANGUAGE = 24
+MAX_LANDMARKS = 4800
 MAX_NGRAMS = 8192
 RIDGE = 1e-2
 
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _PIECE = 1 << 20
 _TEXTS_AT_ONCE = 256
+_FITTED_AT_ONCE = 4096
 
 
 class LanguageModel(NamedTuple):
@@ -62,33 +64,41 @@ def fit(texts: list[np.ndarray], labels: list[str]) -> LanguageModel:
     """Fit the model to the distinct n-grams of labelled texts."""
     grams, counts = np.unique(np.concatenate(texts), return_counts=True)
     grams = np.sort(grams[np.argsort(-counts, kind="stable")[:MAX_NGRAMS]])
-    presence = np.zeros((len(texts), len(grams)), np.float32)
-    for row, text in zip(presence, texts):
-        row[np.isin(grams, text, assume_unique=True)] = 1
-    languages = sorted(set(labels))
-    label = np.array([languages.index(x) for x in labels])
-    chosen = np.concatenate([np.flatnonzero(label == i)[:LANDMARKS_PER_LANGUAGE] for i in range(len(languages))])
-    rows = _unit_rows(presence)
-    landmarks = rows[chosen]
+
+    def unit_rows(texts: list[np.ndarray]) -> np.ndarray:
+        presence = np.zeros((len(texts), len(grams)), np.float32)
+        for row, text in zip(presence, texts):
+            row[np.isin(grams, text, assume_unique=True)] = 1
+        return _unit_rows(presence)
+
+    languages, label = np.unique(np.array(labels, object), return_inverse=True)
+    members = [np.flatnonzero(label == i)[:LANDMARKS_PER_LANGUAGE] for i in range(len(languages))]
+    # The first text of every language comes before any second one.
+    turns = np.concatenate([np.arange(len(m)) for m in members])
+    chosen = np.concatenate(members)[np.sort(np.argsort(turns, kind="stable")[:MAX_LANDMARKS])]
+    landmarks = unit_rows([texts[i] for i in chosen])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-6))
-    features = rows @ landmarks.T @ whiten
-    wanted = np.where(label[:, None] == np.arange(len(languages)), 1.0, -1.0)
-    gram = features.T @ features + RIDGE * len(texts) * np.eye(features.shape[1])
-    weights = whiten @ np.linalg.solve(gram, features.T @ wanted)
+    gram = RIDGE * len(texts) * np.eye(len(chosen))
+    target = np.zeros((len(chosen), len(languages)))
+    for at in range(0, len(texts), _FITTED_AT_ONCE):
+        part = slice(at, at + _FITTED_AT_ONCE)
+        features = unit_rows(texts[part]) @ landmarks.T @ whiten
+        gram += features.T @ features
+        target += features.T @ np.where(label[part, None] == np.arange(len(languages)), 1.0, -1.0)
+    weights = whiten @ np.linalg.solve(gram, target)
     lengths = [grams[grams >> 24 == n + 1] & 0xFFFFFF for n in range(3)]
-    return LanguageModel(languages, lengths, landmarks.astype(np.float32), weights.astype(np.float32))
+    return LanguageModel(languages.tolist(), lengths, landmarks.astype(np.float32), weights.astype(np.float32))
 
 
 def train(labelled: DataFrame, key: str, text: str, language: str) -> LanguageModel | None:
     """A model from a bounded sample of the rows with text and language; None if there are none.
 
-    The sample takes about SAMPLE_PER_LANGUAGE texts of each of the
-    MAX_LANGUAGES most frequent languages, chosen by a hash of ``key``; only
-    their n-grams reach the driver.
+    The sample takes about SAMPLE_PER_LANGUAGE texts of every language that
+    occurs, chosen by a hash of ``key``; only their n-grams reach the driver.
     """
     rows = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull())
-    sizes = rows.groupBy(language).count().orderBy(F.desc("count"), language).limit(MAX_LANGUAGES).collect()
+    sizes = rows.groupBy(language).count().collect()
     if not sizes:
         return None
     share = F.create_map(*(F.lit(v) for name, n in sizes for v in (name, SAMPLE_PER_LANGUAGE / n)))

@@ -47,6 +47,21 @@ def test_languages_of_odd_rows(odd_table, no_documents, odd_documents):
     assert language_id.classify(no_documents, "text", None).count() == 0
 
 
+@pytest.mark.parametrize("landmarks", [4800, 230])
+def test_every_language_is_learned(spark, monkeypatch, landmarks):
+    monkeypatch.setattr(language_id, "MAX_LANDMARKS", landmarks)
+    # Made-up languages, each with a word of its own.
+    word = lambda i: "".join(chr(0x4E00 + 97 * i + j) for j in range(6))
+    rows = [(3 * i + n, f"{word(i)} {word(i)[n:]}", f"l{i:03}") for i in range(230) for n in range(3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    model = language_id.train(table, "doc_id", "text", "lang")
+    assert model.languages == sorted({lang for *_, lang in rows})
+    assert len(model.landmarks) == min(landmarks, len(rows))
+    found = language_id.classify(table, "text", model).collect()
+    assert sum(r["lang"] == r["lang_pred"] for r in found) >= 0.95 * len(rows)
+
+
+
 def test_shards_are_gapless_and_a_new_one_only_takes(spark, odd_table):
     tree = sharding.even_tree(16)
     many = spark.range(20_000).select(F.when(F.col("id") % 5000 > 0, F.col("id")).alias("doc_id")).unionByName(odd_table.select("doc_id"))
