@@ -8,7 +8,7 @@ import pytest
 from skylag.jobs import feed_jobs, model_jobs, report_jobs, stream_jobs
 from skylag.jobs.sql import available, reference_sql
 
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 
 TABLES = ("flights", "raw_flight_data", "airports", "scheduled_flights")
 MODULES = (model_jobs, report_jobs, feed_jobs, stream_jobs)
