@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm import (
+    filter_audit,
     inner_products,
     language_id,
     mixing,
     packing,
     rans,
+    repeated_passages,
     secret_scan,
     sharding,
     simhash,
@@ -126,3 +128,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = secret_scan.as_text(secret_scan.of_kinds(found, *secret_scan.BASE_KINDS))
     digest = F.sha2(base.cast("binary"), 256).alias("base_sha256")
     return spans.select("doc_id", *counts, digest, secret_scan.as_text(found).alias("spans"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 50 bytes or more that a document with a smaller id holds, and digest what is left."""
+    left = repeated_passages.without_repeats(_table(spark, data_dir, "documents"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of the filters."""
+    return filter_audit.filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

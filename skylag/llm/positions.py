@@ -39,3 +39,22 @@ def with_positions(df: DataFrame, group: str, order: Sequence[str], position: st
     )
     same = (F.col("_task") == F.col("_part_task")) & F.col("_group").eqNullSafe(F.col("_part_group"))
     return rows.join(parts, same).select("_columns.*", (F.col("_row") + F.col("_shift")).alias(position))
+
+
+def with_running_sums(df: DataFrame, group: str, position: str, columns: Sequence[str], chunk: int = 4096) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its sum over the row and all earlier rows of its ``group``.
+
+    ``position`` numbers the rows of a group from 0 without gaps.  A group of
+    any size is cut into chunks of ``chunk`` rows that are summed apart; only
+    the chunks' totals meet, and groups of one chunk have none to add.
+    """
+    rows = df.withColumn("_chunk", F.floor(F.col(position) / chunk))
+    earlier = Window.partitionBy("_in").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(F.col(group).alias("_in"), F.col("_chunk").alias("_part")).agg(
+        *(F.sum(c).alias(f"_before_{c}") for c in columns)
+    )
+    totals = totals.withColumns({f"_before_{c}": F.sum(f"_before_{c}").over(earlier) for c in columns}).filter("_part > 0")
+    so_far = Window.partitionBy(group, "_chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({c: F.sum(c).over(so_far) for c in columns})
+    rows = rows.join(totals, (F.col(group) == F.col("_in")) & (F.col("_chunk") == F.col("_part")), "left")
+    return rows.withColumns({c: F.col(c) + F.coalesce(f"_before_{c}", F.lit(0)) for c in columns}).select(*df.columns)
