@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.llm.token_ids import binary_rows, small_batches
-from skylag.session import write_and_reread
+from skylag.session import remove_written, shuffles_dropped, write_and_reread
 
 LENGTH = 50
 _ANCHOR = 16
@@ -154,8 +154,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             text, starts = _joined(batch.column("text"))
             anchors = find_anchors(text, starts, length)
             row = pa.array(np.searchsorted(starts, anchors.first, "right") - 1)
-            columns = [pa.array(anchors.key.view(np.int64)), *(batch.column(c).take(row) for c in name)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", *name])
+            columns = [pa.array(anchors.key.view(np.int64)), batch.column("doc_id").take(row)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id"])
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -198,16 +198,20 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     listed = texts.filter(size >= length).select("doc_id", *name, size.alias("end"))
     firsts = listed.groupBy(*name).agg(F.min("doc_id").alias("doc_id"))
     copies = listed.join(firsts, ["doc_id", *name], "left_anti").select("doc_id", *name, F.lit(0).cast("long").alias("start"), "end")
-    anchors = texts.filter(size >= length).select("text", *name).mapInArrow(anchor_keys, "key long, hash1 long, hash2 long")
-    anchors, _ = write_and_reread(anchors, "anchors", compression="zstd")
-    known = anchors.groupBy("key").agg(F.min("hash1").alias("least"), F.max("hash1").alias("most"), F.count(F.lit(1)).alias("n"))
-    known = known.filter("least < most").select("key", F.when(F.col("n") > _STRINGS_AT_ONCE, F.col("key")).alias("frequent"))
-    shared = anchors.join(known, "key").groupBy(*name).agg(
-        F.collect_list("key").alias("shared"), F.collect_list("frequent").alias("frequent")
-    )
-    sought = texts.join(shared.join(firsts, name), ["doc_id", *name])
-    schema = "key long, frequent boolean, doc_id long, hash1 long, hash2 long, at long, lead long, strings long, context binary"
-    found, _ = write_and_reread(sought.mapInArrow(contexts, schema), "contexts", compression="zstd")
+    anchors = texts.filter(size >= length).select("doc_id", "text").mapInArrow(anchor_keys, "key long, doc_id long")
+    spark = texts.sparkSession
+    with shuffles_dropped(spark):
+        anchors, written = write_and_reread(anchors, "anchors", compression="zstd")
+        known = anchors.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("n"))
+        known = known.filter("least < most").select("key", F.when(F.col("n") > _STRINGS_AT_ONCE, F.col("key")).alias("frequent"))
+        # Of equal texts only the first is compared.
+        shared = anchors.join(known, "key").join(firsts.select("doc_id").distinct(), "doc_id", "left_semi")
+        shared = shared.groupBy("doc_id").agg(F.collect_list("key").alias("shared"), F.collect_list("frequent").alias("frequent"))
+        shared, _ = write_and_reread(shared, "shared-anchors")
+        remove_written(spark, written)
+        sought = texts.join(firsts.join(shared, "doc_id"), ["doc_id", *name])
+        schema = "key long, frequent boolean, doc_id long, hash1 long, hash2 long, at long, lead long, strings long, context binary"
+        found, _ = write_and_reread(sought.mapInArrow(contexts, schema), "contexts", compression="zstd")
     few = found.filter("NOT frequent").repartition("key").sortWithinPartitions("key")
     spans = few.mapInArrow(sort_strings, "doc_id long, hash1 long, hash2 long, start long, end long")
     # Strings around an anchor that very many documents share are counted one by one, in every task first.
