@@ -134,13 +134,13 @@ def _matches(rows: pa.Table, length: int) -> pa.RecordBatch:
     row, start = np.nonzero(edges == 1)
     end = np.nonzero(edges == -1)[1]
     place = at[row] - low[row]
-    columns_out = [rows.column(c).combine_chunks().take(pa.array(row)) for c in ("doc_id", "hash1", "hash2")]
+    columns_out = [rows.column(c).combine_chunks().take(pa.array(row)) for c in ("doc_id", "hash1")]
     columns_out += [pa.array(place + start), pa.array(place + end - 1 + length)]
-    return pa.RecordBatch.from_arrays(columns_out, ["doc_id", "hash1", "hash2", "start", "end"])
+    return pa.RecordBatch.from_arrays(columns_out, ["doc_id", "hash1", "start", "end"])
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id``, ``hash1``, ``hash2``, ``start`` and ``end`` of passages that also start in a document with a smaller id.
+    """``doc_id``, ``hash1``, ``start`` and ``end`` of passages that also start in a document with a smaller id.
 
     ``texts`` has ``doc_id``, the binary ``text`` and two hashes of it, which name
     a text together.  Equal texts are collapsed first: all but the one with the smallest id
@@ -171,7 +171,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = {
                 "key": pa.array(key),
                 "frequent": pa.array(np.isin(key, frequent)),
-                **{c: batch.column(c).take(pa.array(row)) for c in ("doc_id", *name)},
+                **{c: batch.column(c).take(pa.array(row)) for c in ("doc_id", "hash1")},
                 "at": pa.array(anchors.first - starts[row]),
                 "lead": pa.array(anchors.place - anchors.first),
                 "strings": pa.array(anchors.strings),
@@ -197,7 +197,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     size = F.octet_length("text").cast("long")
     listed = texts.filter(size >= length).select("doc_id", *name, size.alias("end"))
     firsts = listed.groupBy(*name).agg(F.min("doc_id").alias("doc_id"))
-    copies = listed.join(firsts, ["doc_id", *name], "left_anti").select("doc_id", *name, F.lit(0).cast("long").alias("start"), "end")
+    copies = listed.join(firsts, ["doc_id", *name], "left_anti").select("doc_id", "hash1", F.lit(0).cast("long").alias("start"), "end")
     anchors = texts.filter(size >= length).select("doc_id", "text").mapInArrow(anchor_keys, "key long, doc_id long")
     spark = texts.sparkSession
     with shuffles_dropped(spark):
@@ -210,17 +210,20 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         shared, _ = write_and_reread(shared, "shared-anchors")
         remove_written(spark, written)
         sought = texts.join(firsts.join(shared, "doc_id"), ["doc_id", *name])
-        schema = "key long, frequent boolean, doc_id long, hash1 long, hash2 long, at long, lead long, strings long, context binary"
-        found, _ = write_and_reread(sought.mapInArrow(contexts, schema), "contexts", compression="zstd")
+        schema = "key long, frequent boolean, doc_id long, hash1 long, at long, lead long, strings long, context binary"
+        found, strings = write_and_reread(sought.mapInArrow(contexts, schema), "contexts", compression="zstd")
     few = found.filter("NOT frequent").repartition("key").sortWithinPartitions("key")
-    spans = few.mapInArrow(sort_strings, "doc_id long, hash1 long, hash2 long, start long, end long")
+    spans = few.mapInArrow(sort_strings, "doc_id long, hash1 long, start long, end long")
     # Strings around an anchor that very many documents share are counted one by one, in every task first.
     string = F.transform(F.sequence(F.lit(0).cast("long"), F.col("strings") - 1), lambda i: F.substring("context", i.cast("int") + 1, F.lit(length)))
-    many = found.filter("frequent").select("doc_id", *name, "at", F.posexplode(string).alias("nth", "string"))
+    many = found.filter("frequent").select("doc_id", "hash1", "at", F.posexplode(string).alias("nth", "string"))
     least = many.groupBy("string").agg(F.min("doc_id").alias("first"))
     start = F.col("at") + F.col("nth")
-    many = many.join(least, "string").filter("first < doc_id").select("doc_id", *name, start.alias("start"), (start + length).alias("end"))
-    return spans.unionByName(many).unionByName(copies)
+    many = many.join(least, "string").filter("first < doc_id").select("doc_id", "hash1", start.alias("start"), (start + length).alias("end"))
+    with shuffles_dropped(spark):
+        spans, _ = write_and_reread(spans.unionByName(many).unionByName(copies), "repeated-spans")
+    remove_written(spark, strings)
+    return spans
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -259,6 +262,6 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
     spans = repeated_spans(texts.filter("doc_id IS NOT NULL"), length)
-    spans = spans.groupBy("doc_id", "hash1", "hash2").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = texts.join(spans, ["doc_id", "hash1", "hash2"], "left").select("doc_id", "text", "spans")
+    spans = spans.groupBy("doc_id", "hash1").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    rows = texts.join(spans, ["doc_id", "hash1"], "left").select("doc_id", "text", "spans")
     return rows.mapInArrow(cut, f"doc_id long, n_bytes long, removed {_REMOVED}, kept binary")
