@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.operators import audits, cleaning
+from skylag.operators import audits, cleaning, conflicts
 from skylag.operators.upsert import merge_latest, read_flight_table
 from skylag.operators.validation import load_feed, validate_feed
-from skylag.session import scratch_path
+from skylag.operators.versions import load_versions, read_versions
+from skylag.session import scratch_path, write_and_reread
+from skylag.sources.bucketed import complete_flights, store_by_flight
 from skylag.sources.feeds import (
     FLIGHTS_SCHEMA,
     RAW_FEED_SCHEMA,
@@ -115,3 +117,36 @@ def carrier_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw carrier spellings that are not clean codes."""
     return audits.carrier_spelling_variants(read_raw_feed(spark, data_dir))
 
+
+def feed_conflicts_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, how many raw records differ in it from the curated record of their flight."""
+    return conflicts.conflicts_by_field(read_raw_feed(spark, data_dir), read_flights(spark, data_dir))
+
+
+def repair_quarantined_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw records mended from the curated flight they belong to, and merged into the typed flight table."""
+    airports = read_airports(spark, data_dir)
+    valid, rejected = validate_feed(read_raw_feed(spark, data_dir), airports)
+    mended, _ = write_and_reread(conflicts.mend_rejected(rejected, read_flights(spark, data_dir), airports), "mended-flights")
+    table = scratch_path(spark, "latest-flights")
+    # Merging keeps one row per flight, so mending the same records again adds none.
+    merge_latest(spark, valid.unionByName(mended.drop("reason")), table)
+    return mended
+
+
+def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each flight's raw record with the time during which it was the latest."""
+    valid, _ = validate_feed(read_raw_feed(spark, data_dir), read_airports(spark, data_dir))
+    history = scratch_path(spark, "flight-versions")
+    load_versions(spark, valid, history)
+    return read_versions(spark, history)
+
+
+def master_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One complete flight table: curated records, and the latest valid delivery of flights without one."""
+    root = scratch_path(spark, "master-flights")
+    valid, _ = validate_feed(read_raw_feed(spark, data_dir), read_airports(spark, data_dir))
+    curated = store_by_flight(read_flights(spark, data_dir), f"{root}/curated")
+    deliveries = store_by_flight(valid, f"{root}/deliveries")
+    merged, _ = write_and_reread(complete_flights(curated, deliveries), "master-flights")
+    return merged

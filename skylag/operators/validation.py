@@ -16,6 +16,8 @@ check, so validation adds no shuffle of the feed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def with_rule_checks(raw: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add ``reason``: the first broken rule, or NULL for a valid record."""
+def with_rule_checks(raw: DataFrame, airports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Add ``reason``: the first broken rule, or NULL for a valid record.  Other columns than the feed's go unless in ``keep``."""
     joined = raw.join(_known(airports, "OriginAirportID", "_origin_known"), "OriginAirportID", "left").join(
         _known(airports, "DestAirportID", "_dest_known"), "DestAirportID", "left"
     )
@@ -66,11 +68,11 @@ def with_rule_checks(raw: DataFrame, airports: DataFrame) -> DataFrame:
     reason = F.lit(None).cast("string")
     for rule in reversed(RULES):
         reason = F.when(~ok[rule], F.lit(rule)).otherwise(reason)
-    return joined.withColumn("reason", reason).select(*RAW_COLUMNS, "reason")
+    return joined.withColumn("reason", reason).select(*RAW_COLUMNS, "reason", *keep)
 
 
-def typed_valid_rows(checked: DataFrame) -> DataFrame:
-    """Valid records as typed flights: carrier cleaned, delays as integers."""
+def typed_valid_rows(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid records as typed flights: carrier cleaned, delays as integers, and the columns ``keep``."""
     return checked.where(F.col("reason").isNull()).select(
         "DayofMonth",
         "DayOfWeek",
@@ -82,6 +84,7 @@ def typed_valid_rows(checked: DataFrame) -> DataFrame:
         delay_minutes(ARR_LABEL).alias(ARR_LABEL),
         "FlightDate",
         "LoadedAt",
+        *keep,
     )
 
 
