@@ -38,21 +38,22 @@ from skylag.operators.modeling import (
     fit_carrier_index,
     random_split,
 )
-from skylag.operators.reports import preview_rows
+from skylag.operators.reports import delay_outlook, preview_rows
 from skylag.operators.scoring import flag_against
-from skylag.plans.delay_job import literal_job, prepare_clean, run_delay_job
+from skylag.plans.delay_job import DelayModels, literal_job, prepare_clean, run_delay_job
 from skylag.plans.refresh import (
     append_performance_history,
+    current_models,
+    feeds_state,
     monthly_performance,
-    published_models,
     published_predictions,
     refresh_predictions,
     score_flights,
 )
 from skylag.plans.refresh_replay import extend_history, replay_refreshes
 from skylag.plans.walk_forward import walk_forward
-from skylag.session import scratch_path
-from skylag.sources.feeds import read_flights, read_raw_feed, read_scheduled
+from skylag.session import lasting_path, scratch_path
+from skylag.sources.feeds import read_airports, read_flights, read_raw_feed, read_scheduled
 from skylag.sources.sinks import read_csv, write_csv
 
 KEY_COLUMNS = ("FlightDate", "Carrier", "FlightNum", "OriginAirportID")
@@ -62,6 +63,22 @@ def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_raw_feed(spark, data_dir), read_flights(spark, data_dir)
 
 
+def published_root(spark: SparkSession, data_dir: str) -> str:
+    """The lasting folder of models and histories for the feeds in ``data_dir``.
+
+    A feed is known by its folder and its first load time, so a different feed
+    put in the same place starts anew.
+    """
+    first = read_raw_feed(spark, data_dir).agg(F.min(F.unix_micros("LoadedAt"))).first()[0]
+    return lasting_path(spark, data_dir.rstrip("/"), str(first))
+
+
+def last_models(spark: SparkSession, data_dir: str) -> DelayModels:
+    """The models of the last refresh of the feeds in ``data_dir``, fitted anew only if the feeds have changed."""
+    raw, curated = _feeds(spark, data_dir)
+    return current_models(spark, raw, curated, f"{published_root(spark, data_dir)}/refresh")
+
+
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean flight table the models learn from, kept for later steps."""
     raw, curated = _feeds(spark, data_dir)
@@ -339,7 +356,7 @@ def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, curated = _feeds(spark, data_dir)
     run = run_delay_job(raw, curated, CORRECTED)
     report = monthly_performance(run.scored_test)
-    append_performance_history(report, scratch_path(spark, "performance-history"))
+    append_performance_history(report, f"{published_root(spark, data_dir)}/performance-history")
     return report
 
 
@@ -352,14 +369,15 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily refresh on the feeds as they stand; returns its run metrics."""
     raw, curated = _feeds(spark, data_dir)
-    result = refresh_predictions(spark, raw, curated, scratch_path(spark, "daily-refresh"))
+    out_root = f"{published_root(spark, data_dir)}/refresh"
+    result = refresh_predictions(spark, raw, curated, out_root, feeds=feeds_state(raw, curated))
     return result.metrics
 
 
 def refresh_history_report(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
-    """Row counts and test errors of every daily refresh so far, kept in the folder ``history`` (default: a new one)."""
+    """Row counts and test errors of every daily refresh so far, kept in the folder ``history`` (default: the feed's lasting one)."""
     raw, curated = _feeds(spark, data_dir)
-    return extend_history(replay_refreshes(raw, curated), history or scratch_path(spark, "refresh-history"))
+    return extend_history(replay_refreshes(raw, curated), history or f"{published_root(spark, data_dir)}/refresh-history")
 
 
 def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,8 +397,9 @@ def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_scheduled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score upcoming flights with the models saved by the last refresh."""
-    raw, curated = _feeds(spark, data_dir)
-    out_root = scratch_path(spark, "refresh-for-scoring")
-    refresh_predictions(spark, raw, curated, out_root)
-    models = published_models(spark, out_root)
-    return score_flights(models, read_scheduled(spark, data_dir))
+    return score_flights(last_models(spark, data_dir), read_scheduled(spark, data_dir))
+
+
+def schedule_delay_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected delays per airport and day of the coming schedule, from the models of the last refresh."""
+    return delay_outlook(score_scheduled_flights(spark, data_dir), read_airports(spark, data_dir))

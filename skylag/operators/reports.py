@@ -333,3 +333,28 @@ def carrier_delay_drift(flights: DataFrame, months: int = 3, already_distinct: b
         trailing.alias("trailing_mean"),
         (mean - trailing).alias("drift"),
     )
+
+
+def delay_outlook(scored: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per airport and date of scored scheduled flights: departures, those flagged, arrivals, and mean predicted delays.
+
+    Each flight counts once where it leaves and once where it lands, both on its
+    ``FlightDate``.  Flights without a prediction count, but not in the means.
+    """
+    leaving = scored.select(
+        F.col("OriginAirportID").alias("airport_id"), "FlightDate", F.lit(True).alias("leaves"), "delay_flag", F.col("pred_dep").alias("dep"), F.lit(None).cast("double").alias("arr")
+    )
+    landing = scored.select(
+        F.col("DestAirportID").alias("airport_id"), "FlightDate", F.lit(False), "delay_flag", F.lit(None).cast("double"), "pred_arr"
+    )
+    days = leaving.union(landing).groupBy("airport_id", "FlightDate").agg(
+        F.count_if("leaves").alias("departures"),
+        F.count_if(F.col("leaves") & (F.col("delay_flag") == 1)).alias("flagged_departures"),
+        F.avg("dep").alias("mean_pred_dep"),
+        F.count_if(~F.col("leaves")).alias("arrivals"),
+        F.avg("arr").alias("mean_pred_arr"),
+    )
+    named = days.join(airports.select("airport_id", "city"), "airport_id", "left")
+    return named.select(
+        "airport_id", "FlightDate", "city", "departures", "flagged_departures", "mean_pred_dep", "arrivals", "mean_pred_arr"
+    )

@@ -11,6 +11,7 @@ the rows an uninterrupted run would.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +21,26 @@ from pyspark.sql import types as T
 from skylag.config import ARR_LABEL, CORRECTED, DEP_LABEL, JobSettings
 from skylag.functions.columns import month_start
 from skylag.plans.delay_job import DelayJobRun, DelayModels, run_delay_job
+from skylag.session import hadoop_fs
 from skylag.sources.feeds import FLIGHTS_SCHEMA
 from skylag.sources.sinks import (
     VERSIONS,
+    latest_version,
     latest_version_path,
     published_versions,
     mark_published,
     new_version_id,
     read_csv,
+    read_note,
     version_path,
     write_csv,
+    write_note,
 )
 from skylag.operators.scoring import add_total, flag_against
 
+# Names the state of the feeds that a version was fitted on.
+FEEDS_NOTE = "feeds.txt"
+
 PREDICTIONS_SCHEMA = T.StructType(
     list(FLIGHTS_SCHEMA.fields)
     + [
@@ -94,21 +102,30 @@ def refresh_predictions(
     curated: DataFrame,
     out_root: str,
     settings: JobSettings = CORRECTED,
+    feeds: str | None = None,
 ) -> RefreshResult:
     """Refit on both feeds and publish predictions, models and metrics atomically.
 
     The clean table is written once under the checkpoint root for the model
-    steps and deleted when the version is published.
+    steps and deleted when the version is published.  ``feeds`` names the state of the
+    feeds (see :func:`feeds_state`), so that later runs can tell whether the models are up to
+    date.  A run that fails removes what it wrote.
     """
     run = run_delay_job(raw, curated, settings)
+    version = new_version_id()
+    path = version_path(out_root, version)
     try:
-        version = new_version_id()
-        path = version_path(out_root, version)
         write_csv(run.predictions.select(*PREDICTIONS_SCHEMA.fieldNames()), f"{path}/predictions")
         run.models.save(f"{path}/model")
         metrics = spark.createDataFrame([run_metrics(run)], METRICS_SCHEMA)
         metrics.coalesce(1).write.mode("overwrite").json(f"{path}/metrics")
+        if feeds is not None:
+            write_note(spark, f"{path}/{FEEDS_NOTE}", feeds)
         mark_published(spark, out_root, version)
+    except BaseException:
+        fs, partial = hadoop_fs(spark, path)
+        fs.delete(partial, True)
+        raise
     finally:
         run.release()
     return RefreshResult(version, path, metrics)
@@ -124,6 +141,27 @@ def published_models(spark: SparkSession, out_root: str) -> DelayModels:
     return DelayModels.load(f"{latest_version_path(spark, out_root)}/model")
 
 
+def feeds_state(*feeds: DataFrame) -> str:
+    """A digest of the files behind ``feeds``: it changes when files are added, removed or replaced."""
+    digest = hashlib.sha256()
+    for feed in feeds:
+        files = sorted(feed.inputFiles())
+        for file in files:
+            digest.update(file.encode() + b"\n")
+        for folder in {file.rpartition("/")[0] for file in files} if len(files) != 1 else files:
+            fs, path = hadoop_fs(feed.sparkSession, folder)
+            digest.update(f"{fs.getFileStatus(path).getModificationTime()} {fs.getContentSummary(path).getLength()}\n".encode())
+    return digest.hexdigest()
+
+
+def current_models(spark: SparkSession, raw: DataFrame, curated: DataFrame, out_root: str) -> DelayModels:
+    """The models of the last refresh under ``out_root``; a refresh runs first only if the feeds have changed since."""
+    state, version = feeds_state(raw, curated), latest_version(spark, out_root)
+    if version is None or read_note(spark, f"{version_path(out_root, version)}/{FEEDS_NOTE}") != state:
+        refresh_predictions(spark, raw, curated, out_root, feeds=state)
+    return published_models(spark, out_root)
+
+
 def refresh_history(spark: SparkSession, out_root: str) -> DataFrame:
     """Run metrics of every published refresh under ``out_root``, with its version.
 
@@ -164,18 +202,21 @@ def monthly_performance(scored_test: DataFrame, date_col: str = "FlightDate") ->
     )
 
 
-def append_performance_history(report: DataFrame, history_path: str, run_date: dt.date | None = None) -> None:
-    """Append a performance report to a history table, tagged with the run date.
+def append_performance_history(
+    report: DataFrame, history_path: str, run_date: dt.date | None = None, run_id: str | None = None
+) -> None:
+    """Append a performance report to a history table, tagged with the run's date and id.
 
-    The history is partitioned by run date; rerunning on the same date
-    replaces that date's rows only.
+    Every run has an entry of its own, also several on one date.  A retry that passes the
+    ``run_id`` of the failed attempt replaces only that attempt's rows.
     """
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     (
         report.withColumn("run_date", F.lit(run_date))
+        .withColumn("run_id", F.lit(run_id or new_version_id()))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
+        .partitionBy("run_date", "run_id")
         .parquet(history_path)
     )
 
@@ -185,6 +226,8 @@ __all__ = [
     "PREDICTIONS_SCHEMA",
     "RefreshResult",
     "append_performance_history",
+    "current_models",
+    "feeds_state",
     "monthly_performance",
     "published_models",
     "published_predictions",

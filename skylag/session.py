@@ -8,6 +8,7 @@ the setting gets a private scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -46,6 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_path(spark: SparkSession, *names: str) -> str:
+    """A folder that outlives this run, for what later runs go on from.
+
+    It lies under ``spark.skylag.dir`` or, without that setting, under the
+    session's warehouse folder.  Equal ``names`` give the same folder in every run.
+    """
+    root = spark.conf.get("spark.skylag.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/skylag"
+    return f"{root.rstrip('/')}/{hashlib.sha256('|'.join(names).encode()).hexdigest()[:24]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/skylag/{name}-{uuid.uuid4().hex}"

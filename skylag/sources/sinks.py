@@ -71,6 +71,20 @@ def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{VERSIONS}/{version}"
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as the file ``path``."""
+    fs, hpath = hadoop_fs(spark, path)
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text written by :func:`write_note`; None if there is none."""
+    fs, hpath = hadoop_fs(spark, path)
+    return spark.read.text(path, wholetext=True).first()[0] if fs.exists(hpath) else None
+
+
 def mark_published(spark: SparkSession, root: str, version: str) -> None:
     """Publish a fully written version by creating its marker file."""
     fs, marker = hadoop_fs(spark, f"{root.rstrip('/')}/{PUBLISHED}/{version}")

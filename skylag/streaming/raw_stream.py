@@ -64,7 +64,7 @@ def _batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch into its own partition; a replay replaces it."""
     (
         df.withColumn(BATCH, F.lit(batch_id))
-        .hint("rebalance", BATCH)
+        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
