@@ -52,7 +52,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_out(doc_id: str = "doc_id"):
     """Whether a document is kept out of training: about one in five, by the checksum of its id."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

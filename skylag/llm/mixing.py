@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.llm.positions import with_positions
+from skylag.session import write_and_reread
 
 MAX_COPIES = 3
 OFFSETS = 32
@@ -89,8 +90,15 @@ def plan_copies(
 
 
 def mix_sources(df: DataFrame, key: str, source: str, text: str) -> DataFrame:
-    """The mixed corpus: every row of ``df`` as often as the mix takes it, columns unchanged."""
-    sized = df.select(F.struct(*df.columns).alias("row"), F.col(key).alias("_key"), F.col(source).alias("_from"))
-    sized = sized.withColumn("_size", word_count(F.col("row").getField(text)))
-    planned = plan_copies(sized, "_key", "_from", "_size").filter("copies > 0")
-    return planned.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    """The mixed corpus: every row of ``df`` as often as the mix takes it, columns unchanged.
+
+    The mix is planned on sizes alone; whole rows are shuffled once, to meet their number of copies.
+    """
+    rows = df.select(F.struct(*df.columns).alias("row"), F.monotonically_increasing_id().alias("nth"))
+    # Writing the rows fixes their numbers.
+    rows, _ = write_and_reread(rows, "numbered-rows")
+    field = F.col("row").getField
+    sized = rows.select("nth", field(key).alias("key"), field(source).alias("from"), word_count(field(text)).alias("size"))
+    planned = plan_copies(sized, "key", "from", "size").filter("copies > 0").select("nth", "copies")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
+    return rows.join(planned, "nth").select("row", copies).select("row.*")

@@ -24,6 +24,8 @@ from skylag.session import write_and_reread
 
 # Text tokenized at once; a task needs about 20 times as much memory for it.
 _BATCH_BYTES = 1 << 20
+# A task that cuts more pieces than this goes on under a new part number, so no length of one part is a hot key.
+_PIECES_PER_PART = 1 << 16
 
 
 class Fill(NamedTuple):
@@ -121,18 +123,20 @@ def cut_documents(docs: DataFrame, capacity: int, vocabulary: str | None = None)
     """The token ids of every document in pieces of at most ``capacity``.
 
     Columns: ``doc_id``, ``piece`` (int, from 0), ``start`` (the document's ids
-    before it), ``length``, ``ids`` (little-endian uint32), ``part`` (the task
-    that cut it) and ``nth`` (its number among the part's pieces of its length).
+    before it), ``length``, ``ids`` (little-endian uint32), ``part`` (names a
+    share of the task that cut it) and ``nth`` (its number among the part's pieces of its length).
     Only documents longer than the capacity are cut.  A null text has the end id
     alone; repeated rows stay.
     """
     path = vocabulary or default_vocabulary()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, seen = encoder(path), TaskContext.get().partitionId(), Counter()
+        words, part, seen = encoder(path), TaskContext.get().partitionId() << 32, Counter()
         for batch in small_batches(batches, "text", _BATCH_BYTES):
             ids, lengths = words.documents(batch.column("text"))
             pieces = -(-lengths // capacity)
+            if seen.total() >= _PIECES_PER_PART:
+                part, seen = part + 1, Counter()
             doc = np.repeat(np.arange(len(batch)), pieces)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = piece * capacity

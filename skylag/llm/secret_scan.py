@@ -26,6 +26,8 @@ _HEX = r"[0-9a-f]{32,}"
 BASE_KINDS = ("assign", "access", "hex")
 
 WINDOW = 20
+# Characters of a long string tested at once.
+_CHUNK = 256
 # Kind, its character class as a candidate pattern, the letters a candidate must
 # hold besides a digit, and the least bits per character of some window.  A window of 20 different characters has 4.32 bits,
 # one of random hexadecimal digits about 3.3.  These hold for candidates of any form.
@@ -88,44 +90,44 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 
 def most_even_window(string: Column, window: int = WINDOW) -> Column:
-    """The largest Shannon entropy, in bits per character, of any ``window`` characters of an ASCII string.
+    """The largest Shannon entropy, in bits per character, of any ``window`` characters of a short ASCII string.
 
     The window slides by one character at a time: one count rises, one falls,
-    and only their two terms of the sum of count * log2(count) change.  A string
-    shorter than the window has no entropy (0).
+    and only their two terms of the sum of count * log2(count) change.  Both counts are taken among
+    the characters that stay.  A string shorter than the window has no entropy (0).
     """
     terms = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)))
-    codes = F.transform(F.split(string, ""), F.ascii)
 
     def step(state: Column, i: Column) -> Column:
-        new = F.get(state["codes"], i)
-        old = F.when(i >= window, F.get(state["codes"], i - window)).otherwise(F.lit(-1))
-        term = lambda count: F.get(terms, count)
-        gained = F.get(state["counts"], new)
-        lost = F.get(state["counts"], old)
-        change = F.when(new == old, F.lit(0.0)).otherwise(
-            term(gained + 1) - term(gained) - F.coalesce(term(lost) - term(lost - 1), F.lit(0.0))
-        )
-        total = state["total"] + change
-        counts = F.transform(
-            state["counts"], lambda c, k: c + F.when(k == new, 1).otherwise(0) - F.when(k == old, 1).otherwise(0)
-        )
+        first = F.greatest(i - window + 1, F.lit(0))
+        staying = F.substring(string, first + 1, i - first)
+        count = lambda sign: F.length(staying) - F.length(F.replace(staying, sign, F.lit("")))
+        # What one more of a sign adds to the sum.
+        rise = lambda sign: F.get(terms, count(sign) + 1) - F.get(terms, count(sign))
+        lost = F.when(i >= window, rise(F.substring(string, i - window + 1, F.lit(1)))).otherwise(F.lit(0.0))
+        total = state["total"] + (rise(F.substring(string, i + 1, F.lit(1))) - lost)
         least = F.when(i >= window - 1, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(
-            state["codes"].alias("codes"), counts.alias("counts"), total.alias("total"), least.alias("least")
-        )
+        return F.struct(total.alias("total"), least.alias("least"))
 
     most = window * math.log2(window)
-    start = F.struct(
-        codes.alias("codes"),
-        F.array_repeat(F.lit(0), 128).alias("counts"),
-        F.lit(0.0).alias("total"),
-        F.lit(most).alias("least"),
-    )
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(most).alias("least"))
     last = F.aggregate(F.sequence(F.lit(0), F.length(string) - 1), start, step)
     return F.lit(math.log2(window)) - last["least"] / window
 
 
+def has_even_window(string: Column, bits: float, window: int = WINDOW) -> Column:
+    """Whether some ``window`` characters of an ASCII string of any length reach ``bits`` per character.
+
+    The string is tested in chunks that overlap by a window less one character, up to
+    the first that does; a random string is known by its first chunk.
+    """
+    stride = _CHUNK - window + 1
+    starts = F.sequence(F.lit(0), F.greatest(F.length(string) - window, F.lit(0)), F.lit(stride))
+    chunk = lambda at: F.array(F.substring(string, at + 1, F.lit(_CHUNK)))
+    # The inner test gives the chunk a name, so it is cut out once and not for every character.
+    return F.exists(starts, lambda at: F.exists(chunk(at), lambda c: most_even_window(c, window) >= bits))
+
+
 def _spans(found: Column, kind: str, rank: int) -> Column:
     return F.transform(
         found,
@@ -154,11 +156,11 @@ def _looks_random(letters: str, bits: float, alphabets: Sequence[tuple[str, floa
         return string.rlike("[0-9]") & string.rlike(letters)
 
     def part_test(least: float) -> Callable[[Column], Column]:
-        return lambda part: F.when(mixed(part) & ~part.rlike(_WORD), most_even_window(part) >= least).otherwise(F.lit(False))
+        return lambda part: F.when(mixed(part) & ~part.rlike(_WORD), has_even_window(part, least)).otherwise(F.lit(False))
 
     def test(found: Column) -> Column:
         string = found["match"]
-        random = most_even_window(string) >= bits
+        random = has_even_window(string, bits)
         for pattern, least in alphabets:
             parts = F.regexp_extract_all(string, F.lit(pattern), F.lit(0))
             random = F.when(random, F.lit(True)).otherwise(F.exists(parts, part_test(least)))

@@ -55,19 +55,30 @@ def _by_parent(parent: Column, choices: Mapping[str, Column]) -> Column:
 def assign_shards(df: DataFrame, key: str, tree: Tree, shard: str = "shard") -> DataFrame:
     """``df`` with the shard (int) that each row's ``key`` descends to.
 
-    Rows with the same key share a shard; a NULL key is one more key.  A column
-    named like ``shard`` is replaced.
+    Rows with the same key share a shard; a NULL key is one more key.  A weight
+    of 0 drains a shard.  A column named like ``shard`` is replaced.
     """
-    racks = {rack: leaves for region in tree.values() for rack, leaves in region.items()}
-    total = {name: sum(leaves.values()) for name, leaves in racks.items()}
+    # Racks of different regions may share a name; nodes of weight 0 draw nothing.
+    live = {
+        region: {rack: {s: w for s, w in shards.items() if w > 0} for rack, shards in racks.items()} for region, racks in tree.items()
+    }
+    live = {region: {rack: shards for rack, shards in racks.items() if shards} for region, racks in live.items()}
+    live = {region: racks for region, racks in live.items() if racks}
+    if not live:
+        raise ValueError("the tree has no shard with a weight above 0")
+    total = {region: {rack: sum(shards.values()) for rack, shards in racks.items()} for region, racks in live.items()}
     key_column = F.col(key)
-    region = _winner(key_column, {name: sum(total[r] for r in region) for name, region in tree.items()})
-    rack = _by_parent(
-        F.col("_region"), {name: _winner(key_column, {r: total[r] for r in region}) for name, region in tree.items()}
-    )
+    region = _winner(key_column, {name: sum(racks.values()) for name, racks in total.items()})
+    rack = _by_parent(F.col("_region"), {name: _winner(key_column, racks) for name, racks in total.items()})
     leaf = _by_parent(
-        F.col("_rack"),
-        {name: _winner(key_column, {f"shard{s}": w for s, w in leaves.items()}) for name, leaves in racks.items()},
+        F.col("_region"),
+        {
+            name: _by_parent(
+                F.col("_rack"),
+                {r: _winner(key_column, {f"shard{s}": w for s, w in shards.items()}) for r, shards in racks.items()},
+            )
+            for name, racks in live.items()
+        },
     )
     number = F.substring(leaf, len("shard") + 1, 9).cast("int")
     return (
@@ -76,7 +87,7 @@ def assign_shards(df: DataFrame, key: str, tree: Tree, shard: str = "shard") ->
 
 
 def place_in_shards(df: DataFrame, key: str, tree: Tree) -> DataFrame:
-    """``df`` with ``shard`` and ``slot``: the row's place in its shard by ``key``, gapless from 0."""
+    """``df`` with ``shard`` and ``slot``: the row's place in its shard by ``key``, gapless from 0; repeated rows have places of their own."""
     return with_positions(assign_shards(df, key, tree), "shard", [key], "slot")
 
 

@@ -19,7 +19,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Host, then path, then query of an address.
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\??[^#]*)"
 _LINK_TAG = r"(?is)<(?:link|meta)\s[^>]*>"
-_CANONICAL = r"(?is)\srel\s*=\s*[\"']?[^\"'>]*\bcanonical\b"
+# A value without quotes ends at white space.
+_CANONICAL = r"(?is)\srel\s*=\s*(?:\"[^\">]*|'[^'>]*|[^\"'\s>]*)(?<![\w-])canonical(?![\w-])"
+_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _HREF = r"(?is)\shref\s*=\s*[\"']?([^\"'\s>]+)"
 _REFRESH = r"(?is)\shttp-equiv\s*=\s*[\"']?refresh\b"
 _REFRESH_URL = r"(?is)\burl\s*=\s*'?([^\"'\s>]+)"
@@ -74,8 +76,9 @@ def page_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     """``source`` and ``target`` URLs of every canonical link and page refresh in the HTML.
 
     Targets may be whole URLs, start with ``//`` or ``/``, or be relative to the page's folder.
+    Links in HTML comments do not count; repeated pages repeat theirs.
     """
-    tags = F.explode(F.regexp_extract_all(F.col(html), F.lit(_LINK_TAG), F.lit(0)))
+    tags = F.explode(F.regexp_extract_all(F.regexp_replace(html, _COMMENT, ""), F.lit(_LINK_TAG), F.lit(0)))
     found = pages.filter(F.col(url).contains("://")).select(F.col(url).alias("source"), tags.alias("tag"))
     link = F.when(F.col("tag").rlike(_CANONICAL), F.regexp_extract("tag", _HREF, 1)).when(
         F.col("tag").rlike(_REFRESH), F.regexp_extract("tag", _REFRESH_URL, 1)
@@ -119,7 +122,7 @@ def judge_pages(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], url:
     ``target``.  A page's own longest rule decides; ``rule`` is NULL for all
     others.  Those are blocked if an address they are tied to is blocked and
     none is explicitly allowed, else allowed.  Addresses that only occur in
-    links count too.  Columns of ``pages`` with the names of the results are replaced.
+    links count too.  Repeated pages are each judged.  Columns of ``pages`` with the names of the results are replaced.
     """
     edges = links.select(_address(F.col("source")).alias("a"), _address(F.col("target")).alias("b"))
     groups, _ = write_and_reread(connected_components(edges, "a", "b"), "aliases")

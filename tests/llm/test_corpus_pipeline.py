@@ -40,3 +40,10 @@ def test_whole_run(spark, odd_table, no_documents, tmp_path, rows):
     for row in packed:
         filled[row["sequence_id"]] += row["length"]
     assert all(0 < n <= 4096 for n in filled.values())
+
+
+def test_near_duplicate_removal_leaves_clashing_columns_alone(spark, odd_table):
+    clashing = odd_table.withColumns({"_id": F.lit("mine"), "_text": F.lit(5), "_doc": F.lit(True)})
+    kept = corpus_pipeline.drop_near_duplicates(spark, clashing, "")
+    assert kept.columns == clashing.columns
+    assert {tuple(r) for r in kept.select("_id", "_text", "_doc").distinct().collect()} == {("mine", 5, True)}

@@ -183,3 +183,13 @@ def test_sources_meet_their_targets(spark, odd_table, no_documents, odd_document
     assert mixed.columns == odd_table.columns
     assert {tuple(r) for r in mixed.collect()} <= set(odd_documents)
     assert mixing.mix_sources(no_documents, "doc_id", "source", "text").count() == 0
+
+
+def test_racks_may_share_names_and_weight_zero_drains(spark):
+    tree = {"north": {"a": {0: 1.0, 1: 0.0}, "b": {2: 1.0}}, "south": {"a": {3: 2.0}, "c": {4: 0.0}}}
+    found = sharding.assign_shards(spark.range(4000), "id", tree).groupBy("shard").count().collect()
+    counts = {r["shard"]: r["count"] for r in found}
+    assert set(counts) == {0, 2, 3}
+    assert 800 < counts[0] < 1200 and 800 < counts[2] < 1200 and 1800 < counts[3] < 2200
+    with pytest.raises(ValueError, match="no shard"):
+        sharding.assign_shards(spark.range(1), "id", {"north": {"a": {0: 0.0}}})
