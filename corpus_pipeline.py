@@ -37,10 +37,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     # Together these name a text; rows that agree in both are repeats.
     last = F.lit(2**63 - 1)
     names = {"_id": F.coalesce("doc_id", last), "_text": F.xxhash64("text")}
-    named = docs.withColumns(names)
+    named = docs.select(F.struct("*").alias("_doc"), "doc_id", "text").withColumns(names)
     classes = simhash.near_duplicate_classes(named, jobs.WORDS_PER_SHINGLE, jobs.MAX_BITS, keep=list(names))
     first = classes.groupBy("class").agg(F.min(F.struct(*names)).alias("first")).select("first.*")
-    return named.join(first, list(names), "left_semi").dropDuplicates(list(names)).select(*docs.columns)
+    return named.join(first, list(names), "left_semi").dropDuplicates(list(names)).select("_doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
