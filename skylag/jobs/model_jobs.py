@@ -32,6 +32,7 @@ from skylag.operators.cleaning import (
     typed_flight_rows,
 )
 from skylag.operators.modeling import (
+    add_split,
     apply_carrier_index,
     carrier_mapping,
     feature_array,
@@ -80,9 +81,9 @@ def last_models(spark: SparkSession, data_dir: str) -> DelayModels:
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean flight table the models learn from, kept for later steps."""
+    """The clean flight table the models learn from."""
     raw, curated = _feeds(spark, data_dir)
-    return prepare_clean(raw, curated).select(*FLIGHT_COLUMNS)
+    return clean_flight_rows(typed_flight_rows(raw), curated)
 
 
 def intersect_flight_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,13 +142,13 @@ def cleaning_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean flight with its hash bucket and its part of the 80/20 split."""
     raw, curated = _feeds(spark, data_dir)
-    return prepare_clean(raw, curated).select(*KEY_COLUMNS, "bucket", "split")
+    return add_split(clean_flight_rows(typed_flight_rows(raw), curated)).select(*KEY_COLUMNS, "bucket", "split")
 
 
 def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean flight with its part of an unseeded random 80/20 split."""
     raw, curated = _feeds(spark, data_dir)
-    return random_split(prepare_clean(raw, curated)).select(*KEY_COLUMNS, "split")
+    return random_split(clean_flight_rows(typed_flight_rows(raw), curated)).select(*KEY_COLUMNS, "split")
 
 
 def carrier_index_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
