@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from skylag.operators.validation import validate_feed
 from skylag.operators.versions import load_versions, read_versions
