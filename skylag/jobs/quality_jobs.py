@@ -10,6 +10,7 @@ from skylag.operators.cleaning import clean_flights, typed_flight_rows
 from skylag.operators.modeling import EmptyInputError
 from skylag.operators.scoring import flag_against_mean
 from skylag.plans import model_quality
+from skylag.plans.delay_effects import delay_effects
 from skylag.plans.delay_job import prepare_clean, run_delay_job
 from skylag.plans.late_classifier import LateClassifier, fit_late_classifier, judge_flags, with_late
 from skylag.session import scratch_path
@@ -57,3 +58,8 @@ def carrier_own_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_staleness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the models trained before each month on that month and on every later one."""
     return model_quality.model_staleness(_clean(spark, data_dir))
+
+
+def delay_effects_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of delay that each carrier, airport, weekday and month adds, all else being equal."""
+    return delay_effects(_clean(spark, data_dir))
