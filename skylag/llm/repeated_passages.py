@@ -202,16 +202,23 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     spark = texts.sparkSession
     with shuffles_dropped(spark):
         anchors, written = write_and_reread(anchors, "anchors", compression="zstd")
-        known = anchors.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("n"))
-        known = known.filter("least < most").select("key", F.when(F.col("n") > _STRINGS_AT_ONCE, F.col("key")).alias("frequent"))
+        # One half of the keys after the other, so that only half of the anchors are shuffled at a time.
+        halves = []
+        for half in (anchors.filter("key % 2 = 0"), anchors.filter("key % 2 <> 0")):
+            known = half.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("n"))
+            known = known.filter("least < most").select("key", F.when(F.col("n") > _STRINGS_AT_ONCE, F.col("key")).alias("frequent"))
+            halves.append(write_and_reread(half.join(known, "key"), "known-anchors", compression="zstd"))
+        remove_written(spark, written)
         # Of equal texts only the first is compared.
-        shared = anchors.join(known, "key").join(firsts.select("doc_id").distinct(), "doc_id", "left_semi")
+        shared = halves[0][0].unionByName(halves[1][0]).join(firsts.select("doc_id").distinct(), "doc_id", "left_semi")
         shared = shared.groupBy("doc_id").agg(F.collect_list("key").alias("shared"), F.collect_list("frequent").alias("frequent"))
-        shared, _ = write_and_reread(shared, "shared-anchors")
-        remove_written(spark, written)
+        shared, lists = write_and_reread(shared, "shared-anchors")
+        for _, path in halves:
+            remove_written(spark, path)
         sought = texts.join(firsts.join(shared, "doc_id"), ["doc_id", *name])
         schema = "key long, frequent boolean, doc_id long, hash1 long, at long, lead long, strings long, context binary"
         found, strings = write_and_reread(sought.mapInArrow(contexts, schema), "contexts", compression="zstd")
+        remove_written(spark, lists)
     few = found.filter("NOT frequent").repartition("key").sortWithinPartitions("key")
     spans = few.mapInArrow(sort_strings, "doc_id long, hash1 long, start long, end long")
     # Strings around an anchor that very many documents share are counted one by one, in every task first.
