@@ -13,7 +13,7 @@ from skylag.operators import audits, cleaning, conflicts
 from skylag.operators.upsert import merge_latest, read_flight_table
 from skylag.operators.validation import load_feed, validate_feed
 from skylag.operators.versions import load_versions, read_versions
-from skylag.session import scratch_path, write_and_reread
+from skylag.session import remove_written, scratch_path, write_and_reread
 from skylag.sources.bucketed import complete_flights, store_by_flight
 from skylag.sources.feeds import (
     FLIGHTS_SCHEMA,
@@ -127,7 +127,12 @@ def repair_quarantined_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected raw records mended from the curated flight they belong to, and merged into the typed flight table."""
     airports = read_airports(spark, data_dir)
     valid, rejected = validate_feed(read_raw_feed(spark, data_dir), airports)
-    mended, _ = write_and_reread(conflicts.mend_rejected(rejected, read_flights(spark, data_dir), airports), "mended-flights")
+    # The few rejected records are stored, so that the joins do not validate the whole feed again.
+    rejected, written = write_and_reread(rejected, "rejected-flights")
+    try:
+        mended, _ = write_and_reread(conflicts.mend_rejected(rejected, read_flights(spark, data_dir), airports), "mended-flights")
+    finally:
+        remove_written(spark, written)
     table = scratch_path(spark, "latest-flights")
     # Merging keeps one row per flight, so mending the same records again adds none.
     merge_latest(spark, valid.unionByName(mended.drop("reason")), table)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from skylag.operators.validation import typed_valid_rows, with_rule_checks
 COMPARED_FIELDS = (CARRIER, "DayofMonth", "DayOfWeek", "DestAirportID", DEP_LABEL, ARR_LABEL)
 # A rejected record belongs to a flight if at least three of these four agree.
 MATCHED_FIELDS = (CARRIER, "FlightNum", "OriginAirportID", "DestAirportID")
+FIELD_PAIRS = (MATCHED_FIELDS[:2], MATCHED_FIELDS[2:])
 
 
 def conflicts_by_field(raw: DataFrame, curated: DataFrame) -> DataFrame:
@@ -59,23 +59,30 @@ def mend_rejected(rejected: DataFrame, curated: DataFrame, airports: DataFrame)
     """Rejected raw records mended from the curated flight they clearly belong to, as typed rows with their ``reason``.
 
     A record belongs to the flight of its date that agrees in at least three of
-    ``MATCHED_FIELDS`` and in more than any other flight.  Flights agreeing in three
-    fields are found by four equality joins, each leaving out one field, so no record meets
-    all flights of its day.  Only records that are valid once mended are returned;
-    repeated records each are.
+    ``MATCHED_FIELDS`` and in more than any other flight.  Such a flight agrees in both
+    fields of one of ``FIELD_PAIRS`` at least, so two equality joins find it and no record
+    meets all flights of its day.  Copies in the curated table are told apart only among the
+    few flights found.  Only records that are valid once mended are returned; repeated
+    records each are.  ``rejected`` is read once for each join.
     """
-    flights = curated.distinct().select(F.struct(*FLIGHT_COLUMNS).alias("flight"), "FlightDate", *MATCHED_FIELDS)
     kinds = rejected.groupBy(*RAW_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("copies"))
     kinds = kinds.select(
         F.struct(*RAW_COLUMNS, "reason", "copies").alias("sent"), "FlightDate", trimmed_carrier(CARRIER).alias(CARRIER), *MATCHED_FIELDS[1:]
-    )
+    ).alias("k")
+    flights = curated.select(*FLIGHT_COLUMNS).alias("f")
+    agrees = {c: F.col(f"k.{c}") == F.col(f"f.{c}") for c in ("FlightDate", *MATCHED_FIELDS)}
+    fields = reduce(lambda a, b: a + b, (F.when(agrees[c], 1).otherwise(0) for c in MATCHED_FIELDS))
+    flight = F.struct(*(F.col(f"f.{c}").alias(c) for c in FLIGHT_COLUMNS))
     found = [
-        kinds.join(flights, ["FlightDate", *fields]).select("sent", "flight") for fields in combinations(MATCHED_FIELDS, 3)
+        kinds.join(flights, [agrees["FlightDate"], agrees[a], agrees[b]])
+        .select("k.sent", flight.alias("flight"), fields.alias("fields"))
+        .where(F.col("fields") >= 3)
+        for a, b in FIELD_PAIRS
     ]
-    # A flight that agrees in all four fields is found four times, one that agrees in three once.
-    agreeing = reduce(DataFrame.unionByName, found).groupBy("sent", "flight").agg(F.count(F.lit(1)).alias("times"))
+    # A flight that agrees in all four fields is found twice.
+    agreeing = reduce(DataFrame.unionByName, found).distinct()
     best = agreeing.groupBy("sent").agg(
-        F.max(F.struct("times", "flight")).alias("best"), F.count_if(F.col("times") == 4).alias("full"), F.count(F.lit(1)).alias("flights")
+        F.max(F.struct("fields", "flight")).alias("best"), F.count_if(F.col("fields") == 4).alias("full"), F.count(F.lit(1)).alias("flights")
     )
     clear = best.where((F.col("full") == 1) | ((F.col("full") == 0) & (F.col("flights") == 1)))
     names = ("DayofMonth", "DayOfWeek", *MATCHED_FIELDS)

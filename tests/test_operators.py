@@ -18,7 +18,7 @@ from skylag.functions.columns import (
     normalized_carrier,
     split_bucket,
 )
-from skylag.operators import audits, cleaning, reports, validation
+from skylag.operators import audits, cleaning, conflicts, reports, validation
 from skylag.operators.modeling import EmptyInputError, apply_carrier_index, fit_carrier_index
 from skylag.operators.scoring import flag_against, flag_against_mean
 from skylag.plans.delay_job import joined_arrival_mean, run_delay_job
@@ -191,6 +191,47 @@ def test_csv_round_trip_keeps_null_apart_from_empty_text(spark, tmp_path):
     assert [tuple(r) for r in back] == rows
 
 
+def _mending_tables(spark):
+    day, loaded = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2)
+    flights = [
+        (1, 1, "AA", 10, 1, 2, 5, 6, day),
+        (1, 1, "AA", 10, 1, 2, 5, 6, day),
+        (1, 1, "BB", 20, 1, 2, 7, 8, day),
+        (1, 1, "CC", 30, 1, 3, 0, 0, day),
+        (1, 1, "CC", 30, 2, 3, 0, 0, day),
+    ]
+    rejected = [
+        (1, 1, " aa", None, 1, 2, "5", "x", day, loaded, "flight_number"),
+        (9, 1, "BB", 20, 1, 2, None, "9", day, loaded, "day_fields"),
+        (9, 1, "BB", 20, 1, 2, None, "9", day, loaded, "day_fields"),
+        (1, 1, "BB", 20, 1, 99, "1", "1", day, loaded, "airport"),
+        (1, 1, "CC", 30, 99, 3, "1", "1", day, loaded, "airport"),
+        (1, 1, "AA", 10, 2, 1, "1", "1", day, loaded, "airport"),
+    ]
+    airports = spark.createDataFrame([(1,), (2,), (3,)], "airport_id long")
+    schema = RAW_FEED_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ") + ", reason string"
+    return spark.createDataFrame(rejected, schema), spark.createDataFrame(flights, FLIGHTS_SCHEMA), airports
+
+
+def test_rejected_records_are_mended_from_the_one_flight_that_agrees_most(spark):
+    mended = conflicts.mend_rejected(*_mending_tables(spark)).collect()
+    got = sorted((r.Carrier, r.FlightNum, r.OriginAirportID, r.DestAirportID, r.DepDelay is None, r.ArrDelay, r.reason) for r in mended)
+    # The record of CC fits two flights alike, and the last one agrees in two fields only.
+    assert got == [
+        ("AA", 10, 1, 2, False, 6, "flight_number"),
+        ("BB", 20, 1, 2, False, 1, "airport"),
+        ("BB", 20, 1, 2, True, 9, "day_fields"),
+        ("BB", 20, 1, 2, True, 9, "day_fields"),
+    ]
+
+
+def test_mending_reads_the_curated_flights_twice_at_most(spark, tmp_path, capsys):
+    rejected, flights, airports = _mending_tables(spark)
+    flights.write.parquet(str(tmp_path / "flights"))
+    conflicts.mend_rejected(rejected, spark.read.parquet(str(tmp_path / "flights")), airports).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 2
+
+
 def test_empty_training_set_is_an_error(spark):
     raw = spark.createDataFrame([], RAW_FEED_SCHEMA)
     curated = spark.createDataFrame([], FLIGHTS_SCHEMA)
