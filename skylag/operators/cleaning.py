@@ -5,10 +5,11 @@ trusted when both feeds hold it with the same values; the clean table the
 models learn from is that reconciled set without rows that miss a value.
 
 Reconciliation is one aggregation over the union of both feeds, grouped by all
-nine shared columns.  Each side is partially aggregated before the shuffle, so
-repeated rows cost nothing extra, and the same pass answers "in both", "only
-raw" and "only curated".  Grouping treats NULL as equal to NULL, as a set
-intersection does.
+nine shared columns, and the same pass answers "in both", "only raw" and "only
+curated".  Rows are dealt out by their values before they are grouped: a feed
+hardly repeats its rows, so grouping them while they are read would fill the
+memory of every reading task and spill to disk without saving any shuffle.
+Grouping treats NULL as equal to NULL, as a set intersection does.
 """
 
 from __future__ import annotations
@@ -111,6 +112,7 @@ def tag_sources(
     right = curated.select(*cols, F.lit(False).alias(_IN_RAW), F.lit(True).alias(_IN_CURATED))
     return (
         left.unionByName(right)
+        .repartition(*cols)
         .groupBy(*cols)
         .agg(F.max(_IN_RAW).alias("in_raw"), F.max(_IN_CURATED).alias("in_curated"))
     )

@@ -191,6 +191,14 @@ def test_csv_round_trip_keeps_null_apart_from_empty_text(spark, tmp_path):
     assert [tuple(r) for r in back] == rows
 
 
+def test_reconciling_groups_rows_only_after_the_shuffle(spark, capsys):
+    feed = spark.createDataFrame([], FLIGHTS_SCHEMA)
+    cleaning.tag_sources(feed, feed).explain()
+    before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert len(before_shuffle) == 2
+    assert "Aggregate" not in before_shuffle[-1]
+
+
 def _mending_tables(spark):
     day, loaded = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2)
     flights = [
