@@ -386,7 +386,8 @@ def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, curated = _feeds(spark, data_dir)
     run = run_delay_job(raw, curated, CORRECTED)
     out = scratch_path(spark, "predictions-csv")
-    write_csv(run.predictions, out, single_file=True)
+    # Predictions are a few sums over stored test rows, so the writer task makes them itself.
+    write_csv(run.predictions, out, single_file=True, shuffle=False)
     back = read_csv(spark, out)
     expected = run.predictions.schema
     if [f.dataType for f in back.schema.fields] != [f.dataType for f in expected.fields]:

@@ -22,15 +22,19 @@ PUBLISHED = "_published"
 VERSIONS = "versions"
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, shuffle: bool = True) -> None:
     """Write headed CSV into ``path``, replacing earlier content.
 
     ``single_file`` gathers the rows into one writer task so that the folder
     holds exactly one data file; the plan before that exchange still runs in
-    parallel.  NULL is written as an empty field and empty text as ``""``, so
+    parallel.  Without ``shuffle`` the writer task also runs the last stage of ``df``:
+    where that stage is cheap, its input is much smaller to read than the finished
+    rows.  NULL is written as an empty field and empty text as ``""``, so
     the two stay apart when read back; white space around values is kept.
     """
-    out = df.repartition(1) if single_file else df
+    out = df
+    if single_file:
+        out = df.repartition(1) if shuffle else df.coalesce(1)
     (
         out.write.mode("overwrite")
         .option("header", True)

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skylag.functions.columns import (
@@ -191,6 +193,21 @@ def test_csv_round_trip_keeps_null_apart_from_empty_text(spark, tmp_path):
     assert [tuple(r) for r in back] == rows
 
 
+def test_a_single_csv_file_can_be_written_without_shuffling_the_finished_rows(spark, tmp_path):
+    def with_task(batches):
+        task = TaskContext.get().taskAttemptId()
+        for batch in batches:
+            yield batch.append_column("task", pa.array([task] * len(batch)))
+
+    out = str(tmp_path / "one-file")
+    write_csv(spark.range(0, 40, 1, 4).mapInArrow(with_task, "id long, task long"), out, single_file=True, shuffle=False)
+    back = read_csv(spark, out).collect()
+    assert len(data_files(spark, out)) == 1
+    assert sorted(r.id for r in back) == list(range(40))
+    # The writing task made every row itself.
+    assert len({r.task for r in back}) == 1
+
+
 def test_reconciling_groups_rows_only_after_the_shuffle(spark, capsys):
     feed = spark.createDataFrame([], FLIGHTS_SCHEMA)
     cleaning.tag_sources(feed, feed).explain()
