@@ -23,7 +23,7 @@ from skylag.functions.columns import (
 from skylag.operators import audits, cleaning, conflicts, reports, validation
 from skylag.operators.modeling import EmptyInputError, apply_carrier_index, fit_carrier_index
 from skylag.operators.scoring import flag_against, flag_against_mean
-from skylag.plans.delay_job import joined_arrival_mean, run_delay_job
+from skylag.plans.delay_job import join_on_arrival, joined_arrival_mean, run_delay_job
 from skylag.sources.feeds import FLIGHTS_SCHEMA, RAW_FEED_SCHEMA
 from skylag.sources.sinks import data_files, read_csv, write_csv
 
@@ -257,6 +257,14 @@ def test_mending_reads_the_curated_flights_twice_at_most(spark, tmp_path, capsys
     assert capsys.readouterr().out.count("FileScan parquet") == 2
 
 
+def test_the_join_on_arrival_delay_is_spread_over_tasks_though_its_input_is_small(spark):
+    rows = spark.range(0, 400, 1, 1).select((F.col("id") % 40).alias("ArrDelay"), "id")
+    joined = join_on_arrival(rows, rows.withColumnRenamed("id", "other"))
+    per_task = joined.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in per_task) == 40 * 10 * 10
+    assert len(per_task) > 4
+
+
 def test_empty_training_set_is_an_error(spark):
     raw = spark.createDataFrame([], RAW_FEED_SCHEMA)
     curated = spark.createDataFrame([], FLIGHTS_SCHEMA)
