@@ -6,13 +6,21 @@ here each report is recomputed from them (or from the tables) with pandas.
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from skylag.jobs import model_jobs, stream_jobs
 from skylag.jobs.sql import reference_sql
+from skylag.session import checkpoint_root
+from skylag.sources.feeds import FLIGHTS_SCHEMA
+from skylag.sources.sinks import data_files, read_csv
 
 KEY = ["FlightDate", "Carrier", "FlightNum", "OriginAirportID"]
 
@@ -113,6 +121,26 @@ def test_as_written_rows_equal_a_brute_force_join(spark, small_dir):
     assert ((got.pred_total[clear] < mean).astype(int) == got.delay_flag[clear]).all()
 
 
+def test_as_written_file_holds_the_joined_rows_in_little_space(spark, tmp_path):
+    day = dt.date(2024, 1, 1)
+    rows = [(1 + i % 28, 1 + i % 7, "AB", i, 10 + i % 5, 20 + i % 3, i % 40, i % 2, day) for i in range(1, 601)]
+    flights = spark.createDataFrame(rows, FLIGHTS_SCHEMA)
+    flights.write.parquet(str(tmp_path / "flights.parquet"))
+    texts = {c: F.col(c).cast("string") for c in ("DepDelay", "ArrDelay")}
+    raw = flights.withColumns(texts | {"LoadedAt": F.lit(dt.datetime(2024, 1, 2))})
+    raw.write.parquet(str(tmp_path / "raw_flight_data.parquet"))
+    written = Path(checkpoint_root(spark).removeprefix("file:")) / "skylag"
+    before = set(written.glob("delay-job-as-written-*"))
+    got = model_jobs.delay_job_as_written(spark, str(tmp_path))
+    (out,) = set(written.glob("delay-job-as-written-*")) - before
+    (name,) = data_files(spark, str(out))
+    text = gzip.decompress((out / name).read_bytes())
+    assert (out / name).stat().st_size * 10 < len(text)
+    back = read_csv(spark, str(out), got.schema)
+    assert got.count() == back.count() == text.count(b"\n") - 1 > 5_000
+    assert got.exceptAll(back).isEmpty()
+
+
 def test_streamed_scores_equal_batch_scores(spark, small_dir):
     streamed = stream_jobs.stream_score_raw_flights(spark, small_dir).toPandas()
     coefs = {}
